@@ -57,13 +57,21 @@ def read_changelog(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_changelog_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The same messages as a stream from a folder of parquet files."""
+    """The same messages as a stream from a folder of parquet files.
+
+    `file_glob` limits the stream to matching file names in the folder.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def read_changelog_text(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
