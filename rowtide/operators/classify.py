@@ -84,7 +84,12 @@ def classify_messages(messages: DataFrame, keep=("timestamp", "value")) -> DataF
     parse = F.when(~is_schema_announcement(value) & ~is_empty_payload(value), decode_payload(value))
     kept = [F.col(c).alias(MESSAGE_TS) if c == "timestamp" else F.col(c) for c in keep]
     names = [MESSAGE_TS if c == "timestamp" else c for c in keep]
-    staged = messages.select(*MESSAGE_ID, *kept, value.alias("_payload"), parse.alias("_rec"))
+    # The parse sits in a one-row generator: filters on the outcome cannot be
+    # pushed below it, so the optimizer never inlines `from_json` into each
+    # condition that reads a field. Each payload is parsed exactly once.
+    staged = messages.select(
+        *MESSAGE_ID, *kept, value.alias("_payload"), F.explode(F.array(parse)).alias("_rec")
+    )
     rec = F.col("_rec")
     decoded_ok = rec.isNotNull() & rec[CORRUPT_COLUMN].isNull()
     return staged.select(
