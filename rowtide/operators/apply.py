@@ -58,14 +58,43 @@ def change_order() -> list[Column]:
     ]
 
 
+def multi_source_order() -> list[Column]:
+    """Order for keys written by several replication domains or servers.
+
+    Transaction numbers restart per source, so across sources the record's
+    change time (epoch seconds) decides; within one second the source's own
+    transaction order and then arrival break ties. Records without a change
+    time rank lowest.
+    """
+    return [
+        F.col("origin").desc(),
+        F.col("change_time").desc_nulls_last(),
+        F.col("domain").desc_nulls_last(),
+        F.col("server_id").desc_nulls_last(),
+        F.col("sequence").desc_nulls_last(),
+        F.col("event_number").desc_nulls_last(),
+        F.col("message_ts").desc_nulls_last(),
+        F.col("topic").desc_nulls_last(),
+        F.col("partition").desc_nulls_last(),
+        F.col("offset").desc_nulls_last(),
+    ]
+
+
+def materialize_multi_source(classified: DataFrame) -> DataFrame:
+    """Current rows when changes come from several domains or servers."""
+    applied = classified.filter(F.col("outcome").isin(*APPLIED))
+    changes = as_state(applied, "domain", "server_id", F.col("timestamp").alias("change_time"))
+    return live_rows(latest_per_key(changes, order=multi_source_order()))
+
+
 def latest_per_key(changes: DataFrame, keys=(KEY_COLUMN,), order=None) -> DataFrame:
     """Keep the first row per key under `order` (default: the change order)."""
     w = Window.partitionBy(*keys).orderBy(*(order or change_order()))
     return changes.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def as_state(changes: DataFrame) -> DataFrame:
-    """Project accepted feed changes onto the state layout."""
+def as_state(changes: DataFrame, *extra) -> DataFrame:
+    """Project accepted feed changes onto the state layout (plus `extra` columns)."""
     return changes.select(
         KEY_COLUMN,
         "event_type",
@@ -77,6 +106,7 @@ def as_state(changes: DataFrame) -> DataFrame:
         "partition",
         "offset",
         *ROW_COLUMNS,
+        *extra,
     )
 
 

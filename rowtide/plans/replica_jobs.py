@@ -143,3 +143,12 @@ def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.missing_ids(C.sent(spark, data_dir), C.compacted(spark, data_dir))
+
+
+def replicate_multi_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replica for keys written from several domains or servers.
+
+    Transaction numbers are only comparable within one source, so the winner
+    per key is the latest change time, then the source's own order.
+    """
+    return A.materialize_multi_source(C.classified(spark, data_dir))

@@ -144,3 +144,17 @@ def test_matches_sequential_replay_under_any_split(spark, tmp_path_factory, chan
     store.compact_store(spark, root)
     again = {r["Contract_ID"]: r["Tags"] for r in store.read_replica(spark, root).collect()}
     assert again == expected
+
+
+def test_multi_source_order_uses_change_time_across_servers(spark):
+    # Server 2 restarted its numbering: its later change has a lower sequence.
+    vals = [
+        record("insert", "K", 900, ts=1000, tags="server1", server_id=1),
+        record("update_after", "K", 5, 2, ts=2000, tags="server2", server_id=2),
+        record("insert", "L", 7, ts=3000, tags="a", server_id=1),
+        record("delete", "L", 3, ts=3000, server_id=2),
+    ]
+    classified = classify_messages(messages(spark, vals), keep=("timestamp",))
+    got = {r["Contract_ID"]: r["Tags"] for r in A.materialize_multi_source(classified).collect()}
+    # Same change time for L: the higher server's transaction order decides.
+    assert got == {"K": "server2"}
