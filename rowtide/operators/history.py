@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.records import DELETE, INSERT, KEY_COLUMN, ROW_COLUMNS, UPDATE_AFTER
 from rowtide.operators.apply import latest_per_key
 from rowtide.operators.classify import MESSAGE_TS, dedupe_messages
+from rowtide.operators.ordered import min_over_higher, with_neighbours
 from rowtide.session import work_root
 from rowtide.sources.changelog import MESSAGE_ID
 
@@ -23,14 +24,6 @@ def _arrival_desc():
     ]
 
 
-def _order_asc():
-    return [F.col("sequence").asc_nulls_first(), F.col("event_number").asc_nulls_first()]
-
-
-def _order_desc():
-    return [F.col("sequence").desc_nulls_last(), F.col("event_number").desc_nulls_last()]
-
-
 def counted_changes(applied: DataFrame) -> DataFrame:
     """One change per (key, sequence, event_number): the later arrival counts."""
     return latest_per_key(applied, keys=(KEY_COLUMN, *ORDER), order=_arrival_desc())
@@ -42,34 +35,24 @@ def versions(counted: DataFrame) -> DataFrame:
     Each insert or update after-image starts a version; the key's next counted
     change of any type ends it.
     """
-    w = Window.partitionBy(KEY_COLUMN).orderBy(*_order_asc())
-    nxt = counted.select(
+    linked = with_neighbours(counted, nxt=ORDER)
+    return linked.filter(F.col("event_type").isin(INSERT, UPDATE_AFTER)).select(
         KEY_COLUMN,
-        "event_type",
         *ORDER,
-        *ROW_COLUMNS,
-        F.lead("sequence").over(w).alias("end_sequence"),
-        F.lead("event_number").over(w).alias("end_event_number"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
-    )
-    return nxt.filter(F.col("event_type").isin(INSERT, UPDATE_AFTER)).select(
-        KEY_COLUMN,
-        *ORDER,
-        "end_sequence",
-        "end_event_number",
-        "is_current",
+        F.col("next_sequence").alias("end_sequence"),
+        F.col("next_event_number").alias("end_event_number"),
+        (~F.col("has_next")).alias("is_current"),
         *ROW_COLUMNS,
     )
 
 
 def upserts_of_missing_keys(counted: DataFrame, table: DataFrame) -> DataFrame:
     """Update after-images that met a key which was not live at that point."""
-    w = Window.partitionBy(KEY_COLUMN).orderBy(*_order_asc())
-    walked = counted.select(KEY_COLUMN, "event_type", *ORDER, F.lag("event_type").over(w).alias("_prev"))
+    walked = with_neighbours(counted.select(KEY_COLUMN, "event_type", *ORDER), prev=("event_type",))
     in_table = table.select(KEY_COLUMN, F.lit(True).alias("_in_table"))
     joined = walked.filter(F.col("event_type") == UPDATE_AFTER).join(in_table, on=KEY_COLUMN, how="left")
-    live_before = F.when(F.col("_prev").isNull(), F.col("_in_table").isNotNull()).otherwise(
-        F.col("_prev") != DELETE
+    live_before = F.when(~F.col("has_prev"), F.col("_in_table").isNotNull()).otherwise(
+        F.col("prev_event_type") != DELETE
     )
     return joined.filter(~live_before).select(KEY_COLUMN, *ORDER)
 
@@ -78,14 +61,11 @@ def _min_ts_of_higher_orders(rows: DataFrame, ts_col: str) -> DataFrame:
     """Per (key, sequence, event_number): the earliest `ts_col` among the key's
     rows with a strictly higher order (null when there is none).
 
-    Rows are first reduced to one per order value, so the window only sees
-    distinct orders.
+    Rows are first reduced to one per order value (a map-side partial
+    aggregation), then the running minimum runs per (key, order bucket).
     """
     groups = rows.groupBy(KEY_COLUMN, *ORDER).agg(F.min(ts_col).alias("_group_min"))
-    w = Window.partitionBy(KEY_COLUMN).orderBy(*_order_desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return groups.select(KEY_COLUMN, *ORDER, F.min("_group_min").over(w).alias("_higher_min"))
+    return min_over_higher(groups, "_group_min", "_higher_min").select(KEY_COLUMN, *ORDER, "_higher_min")
 
 
 def _join_on_order(left: DataFrame, right: DataFrame) -> DataFrame:
