@@ -10,6 +10,7 @@ from rowtide.functions.records import SCHEMA_PREFIX
 from rowtide.operators import classify as K
 from rowtide.operators import envelope as E
 
+# Every payload below is made up for the test, including the probe text.
 CASES = [
     (None, "skipped_empty"),
     ("", "skipped_empty"),
