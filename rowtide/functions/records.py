@@ -87,6 +87,16 @@ def decode_payload(value: Column) -> Column:
     return F.from_json(value, _DECODE_SCHEMA, _DECODE_OPTIONS)
 
 
+def is_single_value(value: Column) -> Column:
+    """True when the text is exactly one JSON value, with nothing after it.
+
+    The JSON reader stops after the first complete object and ignores what
+    follows; wrapping the text in brackets and counting array elements makes
+    trailing text (or a second object) fail.
+    """
+    return F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == F.lit(1)
+
+
 def label(*parts: Column) -> Column:
     """Join parts with '-', printing a null part as the text null."""
     return F.format_string("-".join(["%s"] * len(parts)), *parts)

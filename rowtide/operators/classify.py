@@ -32,6 +32,7 @@ from rowtide.functions.records import (
     decode_payload,
     is_empty_payload,
     is_schema_announcement,
+    is_single_value,
 )
 from rowtide.sources.changelog import MESSAGE_ID
 
@@ -56,7 +57,7 @@ OUTCOMES = SKIPPED + INVALID + ACCEPTED
 _ACTION_OF = {INSERT: INSERTED, UPDATE_AFTER: UPDATED, DELETE: DELETED, UPDATE_BEFORE: IGNORED}
 
 
-def _outcome(value: Column, rec: Column) -> Column:
+def _outcome(value: Column, rec: Column, decoded_ok: Column) -> Column:
     event_type = rec["event_type"]
     accepted = F.when(event_type == INSERT, F.lit(INSERTED))
     for etype in (UPDATE_AFTER, DELETE, UPDATE_BEFORE):
@@ -64,7 +65,7 @@ def _outcome(value: Column, rec: Column) -> Column:
     return (
         F.when(is_schema_announcement(value), F.lit(SKIPPED_SCHEMA))
         .when(is_empty_payload(value), F.lit(SKIPPED_EMPTY))
-        .when(rec.isNull() | rec[CORRUPT_COLUMN].isNotNull(), F.lit(INVALID_JSON))
+        .when(~F.coalesce(decoded_ok, F.lit(False)), F.lit(INVALID_JSON))
         .when(event_type.isNull() | ~event_type.isin(*EVENT_TYPES), F.lit(INVALID_EVENT_TYPE))
         .when(rec[KEY_COLUMN].isNull(), F.lit(INVALID_KEY))
         .otherwise(accepted)
@@ -81,21 +82,25 @@ def classify_messages(messages: DataFrame, keep=("timestamp", "value")) -> DataF
     has a `timestamp` field of its own.
     """
     value = F.col("value")
-    parse = F.when(~is_schema_announcement(value) & ~is_empty_payload(value), decode_payload(value))
     kept = [F.col(c).alias(MESSAGE_TS) if c == "timestamp" else F.col(c) for c in keep]
     names = [MESSAGE_TS if c == "timestamp" else c for c in keep]
+    sound = ~is_schema_announcement(value) & ~is_empty_payload(value)
     # The parse sits in a one-row generator: filters on the outcome cannot be
     # pushed below it, so the optimizer never inlines `from_json` into each
     # condition that reads a field. Each payload is parsed exactly once.
+    decoded = F.when(
+        sound,
+        F.struct(decode_payload(value).alias("rec"), is_single_value(value).alias("single")),
+    )
     staged = messages.select(
-        *MESSAGE_ID, *kept, value.alias("_payload"), F.explode(F.array(parse)).alias("_rec")
+        *MESSAGE_ID, *kept, value.alias("_payload"), F.explode(F.array(decoded)).alias("_d")
     )
-    rec = F.col("_rec")
-    decoded_ok = rec.isNotNull() & rec[CORRUPT_COLUMN].isNull()
+    rec = F.col("_d.rec")
+    decoded_ok = rec.isNotNull() & rec[CORRUPT_COLUMN].isNull() & F.col("_d.single")
     return staged.select(
         *MESSAGE_ID,
         *names,
-        _outcome(F.col("_payload"), rec).alias("outcome"),
+        _outcome(F.col("_payload"), rec, decoded_ok).alias("outcome"),
         *[F.when(decoded_ok, rec[c]).alias(c) for c in RECORD_COLUMNS],
     )
 

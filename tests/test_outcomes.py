@@ -29,6 +29,9 @@ CASES = [
     (record("insert", "A", 1).replace('"sequence": 1', '"sequence": 1.0'), "invalid_json"),
     ("{'Contract_ID': 'A', 'event_type': 'insert'}", "invalid_json"),
     ('"just a string"', "invalid_json"),
+    (record("insert", "A", 1) + " trailing words", "invalid_json"),
+    (record("insert", "A", 1) + record("insert", "B", 2), "invalid_json"),
+    (record("insert", "A", 1) + " \n", "inserted"),
     ("{}", "invalid_event_type"),
     (record("truncate", "A", 1), "invalid_event_type"),
     (record("INSERT", "A", 1), "invalid_event_type"),
