@@ -31,7 +31,7 @@ from rowtide.functions.records import (
     ROW_COLUMNS,
     UPDATE_AFTER,
 )
-from rowtide.operators.classify import APPLIED, DELETED, INSERTED, UPDATED
+from rowtide.operators.classify import APPLIED, DELETED, INSERTED, INVALID, UPDATED
 
 # Columns a compacted change carries: key, type, order, image, arrival.
 ORDER_COLUMNS = ("origin", "sequence", "event_number", "message_ts", "topic", "partition", "offset")
@@ -193,6 +193,49 @@ def apply_only(table: DataFrame, classified: DataFrame, outcome: str) -> DataFra
     return materialize(table_as_state(table).unionByName(as_state(changes)))
 
 
+STATE_OUTPUT = "state"
+QUARANTINE_OUTPUT = "quarantine"
+
+
+def _group_key(bad) -> Column:
+    """Window key: the contract for changes, the message itself for rejects."""
+    null_s, null_i, null_l = (F.lit(None).cast(t) for t in ("string", "int", "long"))
+    change = F.struct(F.col(KEY_COLUMN).alias("k"), null_s.alias("t"), null_i.alias("p"), null_l.alias("o"))
+    reject = F.struct(null_s.alias("k"), F.col("topic").alias("t"), F.col("partition").alias("p"), F.col("offset").alias("o"))
+    return F.when(bad, reject).otherwise(change)
+
+
+def compact_with_rejects(classified: DataFrame, table: DataFrame | None = None) -> DataFrame:
+    """Winning change per key plus one row per invalid message, in one pass.
+
+    Both kinds come from a single projection of the classified feed, so the
+    feed is scanned and decoded once and shuffled once: changes group by
+    contract, rejected messages by their own coordinates (which also drops
+    landed repeats). `_output` says which table a row belongs to; rejected
+    rows keep their payload and outcome.
+    """
+    bad = F.col("outcome").isin(*INVALID)
+    rows = classified.filter(F.col("outcome").isin(*(APPLIED + INVALID))).select(
+        *[F.col(c) for c in (KEY_COLUMN, "event_type")],
+        F.lit(FEED_ORIGIN).alias("origin"),
+        *[F.col(c) for c in ORDER_COLUMNS[1:]],
+        *ROW_COLUMNS,
+        F.when(bad, F.col("value")).alias("value"),
+        F.when(bad, F.col("outcome")).alias("outcome"),
+        F.when(bad, F.lit(QUARANTINE_OUTPUT)).otherwise(F.lit(STATE_OUTPUT)).alias("_output"),
+        _group_key(bad).alias("_k"),
+    )
+    if table is not None:
+        rows = table_as_state(table).select(
+            *STATE_COLUMNS,
+            F.lit(None).cast("string").alias("value"),
+            F.lit(None).cast("string").alias("outcome"),
+            F.lit(STATE_OUTPUT).alias("_output"),
+            _group_key(F.lit(False)).alias("_k"),
+        ).unionByName(rows)
+    return latest_per_key(rows, keys=("_k",)).drop("_k")
+
+
 def to_entity(classified: DataFrame) -> DataFrame:
     """Replica row image of each accepted record, keyed by its message."""
     return classified.select("topic", "partition", "offset", *REPLICA_COLUMNS)

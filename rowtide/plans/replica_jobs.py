@@ -8,22 +8,17 @@ wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowtide.functions.records import KEY_COLUMN
 from rowtide.operators import apply as A
 from rowtide.operators import reconcile as R
-from rowtide.operators.classify import (
-    DELETED,
-    INSERTED,
-    INVALID,
-    UPDATED,
-    classify_messages,
-    dedupe_messages,
-)
+from rowtide.operators.classify import DELETED, INSERTED, UPDATED, classify_messages
 from rowtide.plans import common as C
 from rowtide.session import new_run_dir
 from rowtide.sources import replica as store
+from rowtide.sources.versioned import SPLIT, write_split_version
+
+QUARANTINE = "quarantine"
 
 # Source transaction numbers used by the point-in-time jobs.
 AS_OF_SEQUENCE = 704800000
@@ -33,24 +28,24 @@ TOMBSTONE_HORIZON = 704800000
 
 
 def backfill_replica(spark: SparkSession, messages: DataFrame, root: str, table: DataFrame | None = None) -> DataFrame:
-    """Batch backfill of a replica from a whole feed.
-
-    Skips non-data messages, writes invalid ones to `<root>/quarantine` with
-    their outcome, and commits the compacted state (tombstones kept, so later
-    stale changes cannot revive deleted keys) as the store's base version.
-    With `table`, its rows start the state as inserts older than the feed.
+    """Batch backfill of a replica from a whole feed, in one pass over it.
+
+    Skips non-data messages, sets invalid ones aside with their outcome, and
+    commits the compacted state (tombstones kept, so later stale changes
+    cannot revive deleted keys) as the base version of the store at
+    `<root>/replica`, and the invalid messages as the quarantine of `<root>`.
+    Both come from one job. With `table`, its rows start the state as inserts
+    older than the feed.
     """
     classified = classify_messages(messages, keep=("timestamp", "value"))
-    quarantine = dedupe_messages(
-        classified.filter(F.col("outcome").isin(*INVALID)).select(
-            "topic", "partition", "offset", "value", "outcome"
-        )
+    combined = A.compact_with_rejects(classified, table)
+    write_split_version(
+        spark,
+        combined.withColumnRenamed("_output", SPLIT),
+        {A.STATE_OUTPUT: (f"{root}/replica", store.BASE), A.QUARANTINE_OUTPUT: (root, QUARANTINE)},
+        0,
+        f"{root}/backfill",
     )
-    quarantine.write.mode("errorifexists").parquet(f"{root}/quarantine")
-    state = A.applied_state(classified)
-    if table is not None:
-        state = A.table_as_state(table).unionByName(state)
-    store.commit_base(spark, f"{root}/replica", 0, state)
     return store.read_replica(spark, f"{root}/replica")
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKER_SCHEMA = T.StructType(
@@ -25,17 +26,70 @@ MARKER_SCHEMA = T.StructType(
 )
 
 
+def _attempt() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+def commit_marker(spark: SparkSession, root: str, kind: str, version: int, attempt: str, path: str) -> None:
+    """Make the finished folder `path` visible as `version` of `kind` under `root`."""
+    marker = spark.createDataFrame([(version, attempt, kind, path)], MARKER_SCHEMA)
+    marker.coalesce(1).write.mode("errorifexists").parquet(
+        f"{root}/_commits/{kind}-{version:015d}-{attempt}"
+    )
+
+
 def write_version(spark: SparkSession, root: str, kind: str, version: int, df: DataFrame) -> str:
     """Write `df` as `version` of `kind` and commit it; returns the data folder."""
-    attempt = uuid.uuid4().hex[:12]
-    folder = f"{version:015d}-{attempt}"
-    path = f"{root}/{kind}/{folder}"
+    attempt = _attempt()
+    path = f"{root}/{kind}/{version:015d}-{attempt}"
     df.write.mode("errorifexists").parquet(path)
-    marker = spark.createDataFrame([(version, attempt, kind, path)], MARKER_SCHEMA)
-    marker.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_commits/{kind}-{folder}")
+    commit_marker(spark, root, kind, version, attempt, path)
     return path
 
 
+SPLIT = "_output"
+
+
+def write_split_version(spark: SparkSession, df: DataFrame, targets: dict, version: int, folder: str) -> dict:
+    """Write several outputs of one plan in a single job, then commit each.
+
+    `df` carries a `_output` column naming each row's output; rows are written
+    once, partitioned by it, under `folder`. `targets` maps an output name to
+    (root, kind): that part is committed as `version` of `kind` under `root`.
+    An output with no rows is committed too and reads back empty.
+    """
+    attempt = _attempt()
+    base = f"{folder}/{version:015d}-{attempt}"
+    df.write.mode("errorifexists").partitionBy(SPLIT).parquet(base)
+    paths = {}
+    for name, (root, kind) in targets.items():
+        path = f"{base}/{SPLIT}={name}"
+        commit_marker(spark, root, kind, version, attempt, path)
+        paths[name] = path
+    return paths
+
+
+def read_paths(spark: SparkSession, paths: list, schema: T.StructType) -> DataFrame:
+    """Read committed folders; parts of a split write are read through their
+    parent with a partition filter, so an empty part reads as no rows."""
+    plain = [p for p in paths if f"/{SPLIT}=" not in p]
+    parts = [p.rsplit(f"/{SPLIT}=", 1) for p in paths if f"/{SPLIT}=" in p]
+    frames = []
+    if plain:
+        frames.append(spark.read.schema(schema).parquet(*plain))
+    with_split = T.StructType(schema.fields + [T.StructField(SPLIT, T.StringType())])
+    for parent, name in parts:
+        frames.append(
+            spark.read.schema(with_split).parquet(parent).filter(F.col(SPLIT) == name).drop(SPLIT)
+        )
+    if not frames:
+        return spark.createDataFrame([], schema)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def committed(spark: SparkSession, root: str, kinds=None) -> list:
     """Committed markers, one attempt per (kind, version), ordered by version.
 
@@ -62,14 +116,10 @@ def committed(spark: SparkSession, root: str, kinds=None) -> list:
 def read_versions(spark: SparkSession, root: str, kind: str, schema: T.StructType, after: int | None = None) -> DataFrame:
     """All committed versions of `kind` (newer than `after`), as one DataFrame."""
     paths = [m["path"] for m in committed(spark, root, (kind,)) if after is None or m["version"] > after]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return read_paths(spark, paths, schema)
 
 
 def read_latest(spark: SparkSession, root: str, kind: str, schema: T.StructType) -> DataFrame:
     """The newest committed version of `kind`, or an empty table."""
     marks = committed(spark, root, (kind,))
-    if not marks:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(marks[-1]["path"])
+    return read_paths(spark, [m["path"] for m in marks[-1:]], schema)

@@ -245,3 +245,18 @@ def test_materialize_matches_replay(spark):
         got = {r["Contract_ID"]: tuple(r[c] for c in model.ROW) for r in replica_jobs.materialize_contracts(spark, data_dir(folder)).collect()}
         assert got == model.replay(feed(folder))
 
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_backfill_quarantine_holds_each_invalid_message_once(spark, folder, tmp_path):
+    from rowtide.operators.classify import invalid_messages
+    from rowtide.sources.changelog import read_changelog
+    from rowtide.streaming.replicate import read_quarantine
+
+    feed_df = read_changelog(spark, f"{data_dir(folder)}/change_messages.parquet")
+    root = str(tmp_path / "backfill")
+    replica = replica_jobs.backfill_replica(spark, feed_df, root)
+    assert replica.count() == len(model.replay(feed(folder)))
+    got = sorted(tuple(r) for r in read_quarantine(spark, root).collect())
+    expected = sorted(tuple(r) for r in invalid_messages(feed_df).collect())
+    assert got == expected and len(got) > 0
