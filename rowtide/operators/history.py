@@ -151,8 +151,8 @@ def rename_chains(spark: SparkSession, pairs: DataFrame) -> DataFrame:
     and stops at a dead end or a key already visited. All chains advance
     together, one join per hop. The edge list and each hop's frontier are
     checkpointed to the session's shared checkpoint folder, which cuts the
-    lineage, so a hop never recomputes the feed; only the frontier's row
-    count returns to the driver.
+    lineage, so a hop never recomputes the feed or earlier hops; only the
+    frontier's row count returns to the driver.
     """
     work_root(spark)
     edges = (
@@ -184,7 +184,7 @@ def rename_chains(spark: SparkSession, pairs: DataFrame) -> DataFrame:
         )
         stuck = frontier.join(best.select("start_id"), on="start_id", how="left_anti")
         loops = best.filter(F.array_contains("visited", F.col("_e._to"))).select(*state_cols)
-        finished.append(stuck.unionByName(loops).checkpoint())
+        finished.append(stuck.unionByName(loops))
         frontier = (
             best.filter(~F.array_contains("visited", F.col("_e._to")))
             .select(

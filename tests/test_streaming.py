@@ -12,6 +12,7 @@ from conftest import data_dir
 from rowtide.operators.classify import INVALID, audit_changes, classify_messages
 from rowtide.sources import replica as store
 from rowtide.sources.changelog import read_changelog, read_changelog_stream
+from rowtide.sources.versioned import committed
 from rowtide.streaming import replicate as S
 
 
@@ -127,3 +128,26 @@ def test_invalid_outcomes_are_listed(spark):
     feed = read_changelog(spark, f"{data_dir('odd')}/change_messages.parquet")
     bad = classify_messages(feed, keep=()).filter(F.col("outcome").isin(*INVALID))
     assert bad.count() > 0
+
+
+def test_compaction_during_stream_keeps_replica(spark, tmp_path):
+    src, chunks, schema = split_feed(tmp_path, "odd", 6)
+    land(src, chunks, schema, range(len(chunks)))
+    root = str(tmp_path / "run")
+    feed = read_changelog_stream(spark, str(src), max_files_per_trigger=1)
+    S.run_to_end(S.replicate(spark, feed, root, f"{root}/_ck", S.QUARANTINE, compact_every=2))
+    msgs = [r for c in chunks for r in c]
+    assert replica_dict(store.read_replica(spark, f"{root}/replica")) == model.replay(msgs)
+    kinds = {m["kind"] for m in committed(spark, f"{root}/replica")}
+    assert kinds == {"base", "delta"}
+
+
+def test_audit_stream_with_repeat_horizon(spark, tmp_path):
+    src, chunks, schema = split_feed(tmp_path, "odd", 2)
+    land(src, chunks, schema, [0, 1])
+    out = str(tmp_path / "audit")
+    S.run_to_end(S.audit_stream(read_changelog_stream(spark, str(src)), out, str(tmp_path / "ck"), repeat_horizon="30 days"))
+    got = spark.read.parquet(out)
+    expected = audit_changes(read_changelog(spark, f"{data_dir('odd')}/change_messages.parquet"))
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected.select(*got.columns)).count() == 0
