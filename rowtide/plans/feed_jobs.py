@@ -80,6 +80,12 @@ def process_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.process_ids(C.classified(spark, data_dir, keep=()))
 
 
+def change_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-off record between decoding and applying, one per decoded
+    message with a known event type: (key, processId, eventName, eventData)."""
+    return E.change_envelope(C.classified(spark, data_dir, keep=()))
+
+
 def to_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replica row image of every accepted message."""
     accepted = C.classified(spark, data_dir, keep=()).filter(F.col("outcome").isin(*K.ACCEPTED))

@@ -260,3 +260,28 @@ def test_backfill_quarantine_holds_each_invalid_message_once(spark, folder, tmp_
     got = sorted(tuple(r) for r in read_quarantine(spark, root).collect())
     expected = sorted(tuple(r) for r in invalid_messages(feed_df).collect())
     assert got == expected and len(got) > 0
+
+
+def test_change_envelope_carries_labels_and_record(spark):
+    from rowtide.plans import feed_jobs
+
+    d = data_dir("odd")
+    env = feed_jobs.change_envelope(spark, d).collect()
+    labelled = [
+        (rec, m)
+        for m in feed("odd")
+        for outcome, rec in [model.classify(m["value"])]
+        if outcome in ("inserted", "updated", "deleted", "ignored", "invalid_key")
+    ]
+    assert len(env) == len(labelled)
+
+    def label(*parts):
+        return "-".join("null" if p is None else str(p) for p in parts)
+
+    expected = sorted(
+        (label(r["sequence"], r["event_number"], r["timestamp"], r["event_type"], r["Contract_ID"]),
+         label(r["event_type"], r["Contract_ID"]), r["event_type"], r["Tags"])
+        for r, _ in labelled
+    )
+    got = sorted((e["key"], e["processId"], e["eventName"], e["eventData"]["Tags"]) for e in env)
+    assert got == expected
