@@ -179,9 +179,8 @@ def rename_chains(spark: SparkSession, pairs: DataFrame) -> DataFrame:
         usable = frontier.join(edges, frontier["current"] == edges["_from"], "inner").filter(
             F.col("last_sequence").isNull() | (F.col("_seq") > F.col("last_sequence"))
         )
-        best = usable.groupBy(*state_cols).agg(
-            F.min_by(F.struct("_seq", "_to"), F.col("_seq")).alias("_e")
-        )
+        # Lowest sequence first; equal sequences go to the lowest target key.
+        best = usable.groupBy(*state_cols).agg(F.min(F.struct("_seq", "_to")).alias("_e"))
         stuck = frontier.join(best.select("start_id"), on="start_id", how="left_anti")
         loops = best.filter(F.array_contains("visited", F.col("_e._to"))).select(*state_cols)
         finished.append(stuck.unionByName(loops))
