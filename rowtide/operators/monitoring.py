@@ -254,3 +254,36 @@ def announced_fields(schema_messages: DataFrame) -> DataFrame:
         *MESSAGE_ID, F.col("f.name").alias("field_name"), F.col("f.type").alias("field_type")
     ).dropDuplicates()
     return pairs.groupBy("field_name", "field_type").agg(F.count(F.lit(1)).alias("announcements"))
+
+
+def quarantine_summary(invalid: DataFrame) -> DataFrame:
+    """Invalid messages per outcome, topic and UTC day of the broker time."""
+    return invalid.groupBy(
+        "outcome", "topic", F.to_date(F.col("timestamp")).alias("day")
+    ).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def arrival_latency(sent: DataFrame, inserts: DataFrame) -> DataFrame:
+    """Per verify run: IDs sent, IDs whose insert reached the feed, and how long
+    the first arrival after the send took.
+
+    `inserts` holds (Contract_ID, message_ts) of valid insert messages. For each
+    distinct (run, ID) the send time is its first send; the arrival is the
+    earliest insert of that exact key at or after it. Inserts are first
+    reduced to the IDs that were sent (a semi join), so the join that pairs
+    sends with arrivals only sees keys a run asked about.
+    """
+    sends = sent.groupBy("batch_name", KEY_COLUMN).agg(F.min("sent_at").alias("sent_at"))
+    asked = inserts.join(sends.select(KEY_COLUMN).distinct(), on=KEY_COLUMN, how="left_semi")
+    pairs = sends.join(asked, on=KEY_COLUMN, how="left").filter(
+        F.col(MESSAGE_TS).isNull() | (F.col(MESSAGE_TS) >= F.col("sent_at"))
+    )
+    first = pairs.groupBy("batch_name", KEY_COLUMN, "sent_at").agg(F.min(MESSAGE_TS).alias("arrived_at"))
+    latency = (F.unix_micros(F.col("arrived_at")) - F.unix_micros(F.col("sent_at"))) / F.lit(1_000_000.0)
+    per_id = sends.join(first.select("batch_name", KEY_COLUMN, "arrived_at"), on=["batch_name", KEY_COLUMN], how="left")
+    return per_id.groupBy("batch_name").agg(
+        F.count(F.lit(1)).alias("sent_ids"),
+        F.count("arrived_at").alias("arrived_ids"),
+        F.avg(latency).alias("mean_latency_seconds"),
+        F.max(latency).alias("max_latency_seconds"),
+    )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rowtide.functions import embedded as J
 from rowtide.operators import monitoring as M
-from rowtide.operators.classify import ACCEPTED, APPLIED, SKIPPED_SCHEMA
+from rowtide.functions.records import KEY_COLUMN
+from rowtide.operators.classify import ACCEPTED, APPLIED, INSERTED, INVALID, SKIPPED_SCHEMA, dedupe_messages
 from rowtide.plans import common as C
 from rowtide.plans.replica_jobs import replica_rows
 
@@ -89,3 +90,16 @@ def malformed_embedded_json(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     return J.malformed(replica_rows(spark, data_dir))
 
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid messages per outcome, topic and day, to triage the quarantine."""
+    invalid = C.classified(spark, data_dir, keep=("timestamp",)).filter(F.col("outcome").isin(*INVALID))
+    distinct = dedupe_messages(invalid.select("topic", "partition", "offset", "outcome", F.col("message_ts").alias("timestamp")))
+    return M.quarantine_summary(distinct)
+
+
+def verify_arrival_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per verify run: sent IDs, how many reached the feed as inserts, and how fast."""
+    inserts = C.classified(spark, data_dir).filter(F.col("outcome") == INSERTED).select(KEY_COLUMN, "message_ts")
+    return M.arrival_latency(C.sent(spark, data_dir), inserts)
