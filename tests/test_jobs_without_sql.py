@@ -236,7 +236,9 @@ def test_backfill_roundtrip(spark, folder):
 
 
 def test_replicate_contracts_stops_on_invalid(spark):
-    with pytest.raises(Exception, match="invalid message topic="):
+    from rowtide.operators.classify import InvalidChangeError
+
+    with pytest.raises(InvalidChangeError, match="invalid message topic=.* partition=.* offset="):
         stream_jobs.replicate_contracts(spark, data_dir("sf0.001"))
 
 
