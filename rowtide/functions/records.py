@@ -61,6 +61,13 @@ _DECODE_SCHEMA = T.StructType(
     CHANGE_RECORD_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())]
 )
 
+# Decoding schema without the row image. Row fields are strings, which take
+# any JSON value, so leaving them out never changes whether a payload decodes;
+# the parser just skips them instead of copying their text.
+_LIGHT_DECODE_SCHEMA = T.StructType(
+    [f for f in _DECODE_SCHEMA.fields if f.name not in ROW_COLUMNS]
+)
+
 # Strict JSON: single quotes are not JSON, so they must not decode.
 _DECODE_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -82,9 +89,12 @@ def is_empty_payload(value: Column) -> Column:
     return value.isNull() | value.rlike(_EMPTY_PAYLOAD_PATTERN)
 
 
-def decode_payload(value: Column) -> Column:
-    """Parse the payload into a change-record struct plus the corrupt slot."""
-    return F.from_json(value, _DECODE_SCHEMA, _DECODE_OPTIONS)
+def decode_payload(value: Column, row: bool = True) -> Column:
+    """Parse the payload into a change-record struct plus the corrupt slot.
+
+    With `row=False` the seven row columns are skipped, not decoded.
+    """
+    return F.from_json(value, _DECODE_SCHEMA if row else _LIGHT_DECODE_SCHEMA, _DECODE_OPTIONS)
 
 
 def is_single_value(value: Column) -> Column:

@@ -136,6 +136,26 @@ def compact(state: DataFrame) -> DataFrame:
     return latest_per_key(state.select(*STATE_COLUMNS))
 
 
+KEY_STATE_COLUMNS = (KEY_COLUMN, "event_type") + ORDER_COLUMNS
+
+
+def applied_orders(classified: DataFrame, outcomes=APPLIED) -> DataFrame:
+    """Key, type and order of applied changes, without the row image."""
+    return classified.filter(F.col("outcome").isin(*outcomes)).select(
+        KEY_COLUMN, "event_type", F.lit(FEED_ORIGIN).alias("origin"), *ORDER_COLUMNS[1:]
+    )
+
+
+def compact_keys(orders: DataFrame) -> DataFrame:
+    """Winning change's key, type and order per key: `compact` without rows,
+    for jobs that only ask which keys are live or deleted."""
+    return latest_per_key(orders.select(*KEY_STATE_COLUMNS))
+
+
+def live_keys(compacted: DataFrame) -> DataFrame:
+    return compacted.filter(F.col("event_type") != DELETE).select(KEY_COLUMN)
+
+
 def live_rows(compacted: DataFrame) -> DataFrame:
     """Replica view of a compacted state: hide tombstones."""
     return compacted.filter(F.col("event_type") != DELETE).select(*REPLICA_COLUMNS)

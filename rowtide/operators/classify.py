@@ -27,6 +27,7 @@ from rowtide.functions.records import (
     INSERT,
     KEY_COLUMN,
     RECORD_COLUMNS,
+    ROW_COLUMNS,
     UPDATE_AFTER,
     UPDATE_BEFORE,
     decode_payload,
@@ -72,14 +73,15 @@ def _outcome(value: Column, rec: Column, decoded_ok: Column) -> Column:
     )
 
 
-def classify_messages(messages: DataFrame, keep=("timestamp", "value")) -> DataFrame:
+def classify_messages(messages: DataFrame, keep=("timestamp", "value"), row: bool = True) -> DataFrame:
     """Add `outcome` and the decoded record columns to every message.
 
     Messages that are skipped are never parsed; rejected ones keep null
     record columns, so a later filter on outcome sees only sound records.
     Columns kept from the input: topic, partition, offset plus `keep`; the
     message's broker `timestamp` is renamed `message_ts`, since the record
-    has a `timestamp` field of its own.
+    has a `timestamp` field of its own. With `row=False` the seven row
+    columns are neither decoded nor returned; outcomes are the same.
     """
     value = F.col("value")
     kept = [F.col(c).alias(MESSAGE_TS) if c == "timestamp" else F.col(c) for c in keep]
@@ -90,7 +92,7 @@ def classify_messages(messages: DataFrame, keep=("timestamp", "value")) -> DataF
     # condition that reads a field. Each payload is parsed exactly once.
     decoded = F.when(
         sound,
-        F.struct(decode_payload(value).alias("rec"), is_single_value(value).alias("single")),
+        F.struct(decode_payload(value, row).alias("rec"), is_single_value(value).alias("single")),
     )
     staged = messages.select(
         *MESSAGE_ID, *kept, value.alias("_payload"), F.explode(F.array(decoded)).alias("_d")
@@ -101,7 +103,7 @@ def classify_messages(messages: DataFrame, keep=("timestamp", "value")) -> DataF
         *MESSAGE_ID,
         *names,
         _outcome(F.col("_payload"), rec, decoded_ok).alias("outcome"),
-        *[F.when(decoded_ok, rec[c]).alias(c) for c in RECORD_COLUMNS],
+        *[F.when(decoded_ok, rec[c]).alias(c) for c in RECORD_COLUMNS if row or c not in ROW_COLUMNS],
     )
 
 
@@ -116,7 +118,7 @@ def dedupe_messages(df: DataFrame) -> DataFrame:
 
 def audit_changes(messages: DataFrame) -> DataFrame:
     """Outcome of every distinct message, with its decoded event type and key."""
-    classified = classify_messages(messages, keep=())
+    classified = classify_messages(messages, keep=(), row=False)
     return dedupe_messages(
         classified.select(*MESSAGE_ID, "outcome", "event_type", KEY_COLUMN)
     )
@@ -157,7 +159,7 @@ def accepted_changes(messages: DataFrame, outcomes=APPLIED, keep=("timestamp",))
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
     """Distinct messages that would stop the replicator, with their payload."""
-    classified = classify_messages(messages, keep=("value",))
+    classified = classify_messages(messages, keep=("value",), row=False)
     return dedupe_messages(
         classified.filter(F.col("outcome").isin(*INVALID)).select(
             *MESSAGE_ID, "value", "outcome"

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.operators.apply import applied_state, compact
+from rowtide.operators.apply import applied_orders, applied_state, compact, compact_keys
 from rowtide.operators.classify import classify_messages
 from rowtide.sources.changelog import (
     read_changelog,
@@ -40,11 +40,19 @@ def sent(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sent_batches(spark, table_path(data_dir, SENT))
 
 
-def classified(spark: SparkSession, data_dir: str, keep=("timestamp",)) -> DataFrame:
-    """Every landed message with its outcome and decoded record."""
-    return classify_messages(messages(spark, data_dir), keep=keep)
+def classified(spark: SparkSession, data_dir: str, keep=("timestamp",), row: bool = True) -> DataFrame:
+    """Every landed message with its outcome and decoded record.
+
+    Jobs that never read the seven row columns pass `row=False`.
+    """
+    return classify_messages(messages(spark, data_dir), keep=keep, row=row)
 
 
 def compacted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winning applied change per Contract_ID over the whole feed."""
     return compact(applied_state(classified(spark, data_dir)))
+
+
+def compacted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key, type and order of each key's winning change, decoded without rows."""
+    return compact_keys(applied_orders(classified(spark, data_dir, row=False)))

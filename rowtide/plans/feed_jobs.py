@@ -69,15 +69,15 @@ def fail_on_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_feed(spark: SparkSession, data_dir: str) -> None:
     """Raise before any write when the feed holds an invalid message."""
-    K.raise_on_invalid(C.classified(spark, data_dir, keep=()), what="change_messages")
+    K.raise_on_invalid(C.classified(spark, data_dir, keep=(), row=False), what="change_messages")
 
 
 def event_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.event_keys(C.classified(spark, data_dir, keep=()))
+    return E.event_keys(C.classified(spark, data_dir, keep=(), row=False))
 
 
 def process_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.process_ids(C.classified(spark, data_dir, keep=()))
+    return E.process_ids(C.classified(spark, data_dir, keep=(), row=False))
 
 
 def change_envelope(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import history as H
+from rowtide.operators.apply import live_keys
 from rowtide.operators.classify import APPLIED
 from rowtide.plans import common as C
-from rowtide.plans.replica_jobs import replica_rows
 
 
-def _applied(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.classified(spark, data_dir).filter(F.col("outcome").isin(*APPLIED))
+def _applied(spark: SparkSession, data_dir: str, row: bool = False) -> DataFrame:
+    return C.classified(spark, data_dir, row=row).filter(F.col("outcome").isin(*APPLIED))
 
 
 def contract_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.versions(H.counted_changes(_applied(spark, data_dir)))
+    return H.versions(H.counted_changes(_applied(spark, data_dir, row=True)))
 
 
 def upserts_of_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +32,12 @@ def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_change_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = H.key_change_pairs(C.classified(spark, data_dir, keep=()))
-    return H.key_change_orphans(pairs, replica_rows(spark, data_dir))
+    pairs = H.key_change_pairs(C.classified(spark, data_dir, keep=(), row=False))
+    return H.key_change_orphans(pairs, live_keys(C.compacted_keys(spark, data_dir)))
 
 
 def key_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = H.key_change_pairs(C.classified(spark, data_dir, keep=()))
+    pairs = H.key_change_pairs(C.classified(spark, data_dir, keep=(), row=False))
     return H.rename_chains(spark, pairs)
 
 

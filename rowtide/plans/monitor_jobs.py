@@ -10,15 +10,16 @@ from rowtide.operators import monitoring as M
 from rowtide.functions.records import KEY_COLUMN
 from rowtide.operators.classify import ACCEPTED, APPLIED, INSERTED, INVALID, SKIPPED_SCHEMA, dedupe_messages
 from rowtide.plans import common as C
+from rowtide.operators.apply import live_keys
 from rowtide.plans.replica_jobs import replica_rows
 
 
 def _accepted(spark: SparkSession, data_dir: str, keep=("timestamp",)) -> DataFrame:
-    return C.classified(spark, data_dir, keep=keep).filter(F.col("outcome").isin(*ACCEPTED))
+    return C.classified(spark, data_dir, keep=keep, row=False).filter(F.col("outcome").isin(*ACCEPTED))
 
 
 def _applied(spark: SparkSession, data_dir: str, keep=("timestamp",)) -> DataFrame:
-    return C.classified(spark, data_dir, keep=keep).filter(F.col("outcome").isin(*APPLIED))
+    return C.classified(spark, data_dir, keep=keep, row=False).filter(F.col("outcome").isin(*APPLIED))
 
 
 def pending_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +59,11 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.contract_change_summary(_applied(spark, data_dir, keep=()), replica_rows(spark, data_dir))
+    return M.contract_change_summary(_applied(spark, data_dir, keep=()), live_keys(C.compacted_keys(spark, data_dir)))
 
 
 def announced_schema_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema_msgs = C.classified(spark, data_dir, keep=("value",)).filter(F.col("outcome") == SKIPPED_SCHEMA)
+    schema_msgs = C.classified(spark, data_dir, keep=("value",), row=False).filter(F.col("outcome") == SKIPPED_SCHEMA)
     return M.announced_fields(schema_msgs)
 
 
@@ -94,12 +95,12 @@ def malformed_embedded_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid messages per outcome, topic and day, to triage the quarantine."""
-    invalid = C.classified(spark, data_dir, keep=("timestamp",)).filter(F.col("outcome").isin(*INVALID))
+    invalid = C.classified(spark, data_dir, keep=("timestamp",), row=False).filter(F.col("outcome").isin(*INVALID))
     distinct = dedupe_messages(invalid.select("topic", "partition", "offset", "outcome", F.col("message_ts").alias("timestamp")))
     return M.quarantine_summary(distinct)
 
 
 def verify_arrival_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per verify run: sent IDs, how many reached the feed as inserts, and how fast."""
-    inserts = C.classified(spark, data_dir).filter(F.col("outcome") == INSERTED).select(KEY_COLUMN, "message_ts")
+    inserts = C.classified(spark, data_dir, row=False).filter(F.col("outcome") == INSERTED).select(KEY_COLUMN, "message_ts")
     return M.arrival_latency(C.sent(spark, data_dir), inserts)

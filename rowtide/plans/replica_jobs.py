@@ -92,7 +92,7 @@ def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.apply_only(C.snapshot(spark, data_dir), C.classified(spark, data_dir), DELETED)
+    return A.apply_only(C.snapshot(spark, data_dir), C.classified(spark, data_dir, row=False), DELETED)
 
 
 def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,11 +100,11 @@ def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tombstone_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.tombstones(C.compacted(spark, data_dir))
+    return A.tombstones(C.compacted_keys(spark, data_dir))
 
 
 def purge_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
-    purged = A.purge_tombstones(C.compacted(spark, data_dir), TOMBSTONE_HORIZON)
+    purged = A.purge_tombstones(C.compacted_keys(spark, data_dir), TOMBSTONE_HORIZON)
     return purged.select(KEY_COLUMN, "event_type", "sequence", "event_number")
 
 
@@ -133,11 +133,11 @@ def lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.reconcile(C.sent(spark, data_dir), replica_rows(spark, data_dir))
+    return R.reconcile(C.sent(spark, data_dir), A.live_keys(C.compacted_keys(spark, data_dir)))
 
 
 def reconcile_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.missing_ids(C.sent(spark, data_dir), C.compacted(spark, data_dir))
+    return R.missing_ids(C.sent(spark, data_dir), C.compacted_keys(spark, data_dir))
 
 
 def replicate_multi_domain(spark: SparkSession, data_dir: str) -> DataFrame:
