@@ -61,12 +61,6 @@ _DECODE_SCHEMA = T.StructType(
     CHANGE_RECORD_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())]
 )
 
-# Decoding schema without the row image. Row fields are strings, which take
-# any JSON value, so leaving them out never changes whether a payload decodes;
-# the parser just skips them instead of copying their text.
-_LIGHT_DECODE_SCHEMA = T.StructType(
-    [f for f in _DECODE_SCHEMA.fields if f.name not in ROW_COLUMNS]
-)
 
 # Strict JSON: single quotes are not JSON, so they must not decode.
 _DECODE_OPTIONS = {
@@ -89,12 +83,28 @@ def is_empty_payload(value: Column) -> Column:
     return value.isNull() | value.rlike(_EMPTY_PAYLOAD_PATTERN)
 
 
-def decode_payload(value: Column, row: bool = True) -> Column:
+def row_columns(row) -> tuple:
+    """Row columns selected by `row`: True for all, False for none, or names."""
+    if row is True:
+        return ROW_COLUMNS
+    if not row:
+        return ()
+    return tuple(c for c in ROW_COLUMNS if c in row)
+
+
+def decode_payload(value: Column, row=True) -> Column:
     """Parse the payload into a change-record struct plus the corrupt slot.
 
-    With `row=False` the seven row columns are skipped, not decoded.
+    `row` picks which of the seven row columns to decode (all by default).
+    Row fields are strings, which take any JSON value, so leaving some out
+    never changes whether a payload decodes; the parser skips them instead
+    of copying their text.
     """
-    return F.from_json(value, _DECODE_SCHEMA if row else _LIGHT_DECODE_SCHEMA, _DECODE_OPTIONS)
+    wanted = set(row_columns(row))
+    schema = T.StructType(
+        [f for f in _DECODE_SCHEMA.fields if f.name not in ROW_COLUMNS or f.name in wanted]
+    )
+    return F.from_json(value, schema, _DECODE_OPTIONS)
 
 
 def is_single_value(value: Column) -> Column:

@@ -139,17 +139,18 @@ def compact(state: DataFrame) -> DataFrame:
 KEY_STATE_COLUMNS = (KEY_COLUMN, "event_type") + ORDER_COLUMNS
 
 
-def applied_orders(classified: DataFrame, outcomes=APPLIED) -> DataFrame:
-    """Key, type and order of applied changes, without the row image."""
+def applied_orders(classified: DataFrame, outcomes=APPLIED, columns=()) -> DataFrame:
+    """Key, type and order of applied changes, with only the row `columns` given."""
     return classified.filter(F.col("outcome").isin(*outcomes)).select(
-        KEY_COLUMN, "event_type", F.lit(FEED_ORIGIN).alias("origin"), *ORDER_COLUMNS[1:]
+        KEY_COLUMN, "event_type", F.lit(FEED_ORIGIN).alias("origin"), *ORDER_COLUMNS[1:], *columns
     )
 
 
-def compact_keys(orders: DataFrame) -> DataFrame:
-    """Winning change's key, type and order per key: `compact` without rows,
-    for jobs that only ask which keys are live or deleted."""
-    return latest_per_key(orders.select(*KEY_STATE_COLUMNS))
+def compact_keys(orders: DataFrame, columns=()) -> DataFrame:
+    """Winning change's key, type and order per key, plus only the row
+    `columns` asked for: `compact` without the rest of the row image, for jobs
+    that ask which keys are live or read one column of them."""
+    return latest_per_key(orders.select(*KEY_STATE_COLUMNS, *columns))
 
 
 def live_keys(compacted: DataFrame) -> DataFrame:

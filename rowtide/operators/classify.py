@@ -34,6 +34,7 @@ from rowtide.functions.records import (
     is_empty_payload,
     is_schema_announcement,
     is_single_value,
+    row_columns,
 )
 from rowtide.sources.changelog import MESSAGE_ID
 
@@ -73,15 +74,16 @@ def _outcome(value: Column, rec: Column, decoded_ok: Column) -> Column:
     )
 
 
-def classify_messages(messages: DataFrame, keep=("timestamp", "value"), row: bool = True) -> DataFrame:
+def classify_messages(messages: DataFrame, keep=("timestamp", "value"), row=True) -> DataFrame:
     """Add `outcome` and the decoded record columns to every message.
 
     Messages that are skipped are never parsed; rejected ones keep null
     record columns, so a later filter on outcome sees only sound records.
     Columns kept from the input: topic, partition, offset plus `keep`; the
     message's broker `timestamp` is renamed `message_ts`, since the record
-    has a `timestamp` field of its own. With `row=False` the seven row
-    columns are neither decoded nor returned; outcomes are the same.
+    has a `timestamp` field of its own. `row` picks the row columns to
+    decode and return: True for all seven, False for none, or a list of
+    names; outcomes are the same either way.
     """
     value = F.col("value")
     kept = [F.col(c).alias(MESSAGE_TS) if c == "timestamp" else F.col(c) for c in keep]
@@ -98,12 +100,13 @@ def classify_messages(messages: DataFrame, keep=("timestamp", "value"), row: boo
         *MESSAGE_ID, *kept, value.alias("_payload"), F.explode(F.array(decoded)).alias("_d")
     )
     rec = F.col("_d.rec")
+    rows = row_columns(row)
     decoded_ok = rec.isNotNull() & rec[CORRUPT_COLUMN].isNull() & F.col("_d.single")
     return staged.select(
         *MESSAGE_ID,
         *names,
         _outcome(F.col("_payload"), rec, decoded_ok).alias("outcome"),
-        *[F.when(decoded_ok, rec[c]).alias(c) for c in RECORD_COLUMNS if row or c not in ROW_COLUMNS],
+        *[F.when(decoded_ok, rec[c]).alias(c) for c in RECORD_COLUMNS if c not in ROW_COLUMNS or c in rows],
     )
 
 

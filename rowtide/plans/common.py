@@ -4,7 +4,9 @@ holds the tables (`<name>.parquet`) and builds its plan from these."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rowtide.functions.records import DELETE, KEY_COLUMN
 from rowtide.operators.apply import applied_orders, applied_state, compact, compact_keys
 from rowtide.operators.classify import classify_messages
 from rowtide.sources.changelog import (
@@ -40,7 +42,7 @@ def sent(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sent_batches(spark, table_path(data_dir, SENT))
 
 
-def classified(spark: SparkSession, data_dir: str, keep=("timestamp",), row: bool = True) -> DataFrame:
+def classified(spark: SparkSession, data_dir: str, keep=("timestamp",), row=True) -> DataFrame:
     """Every landed message with its outcome and decoded record.
 
     Jobs that never read the seven row columns pass `row=False`.
@@ -53,6 +55,14 @@ def compacted(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact(applied_state(classified(spark, data_dir)))
 
 
-def compacted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key, type and order of each key's winning change, decoded without rows."""
-    return compact_keys(applied_orders(classified(spark, data_dir, row=False)))
+def compacted_keys(spark: SparkSession, data_dir: str, columns=()) -> DataFrame:
+    """Key, type and order of each key's winning change, plus only the row
+    `columns` asked for; nothing else of the row image is decoded or shuffled."""
+    rows = classified(spark, data_dir, row=tuple(columns))
+    return compact_keys(applied_orders(rows, columns=tuple(columns)), tuple(columns))
+
+
+def live_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Contract_ID and the given row columns of every live replica row."""
+    winners = compacted_keys(spark, data_dir, columns)
+    return winners.filter(F.col("event_type") != DELETE).select(KEY_COLUMN, *columns)

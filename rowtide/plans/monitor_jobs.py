@@ -11,7 +11,6 @@ from rowtide.functions.records import KEY_COLUMN
 from rowtide.operators.classify import ACCEPTED, APPLIED, INSERTED, INVALID, SKIPPED_SCHEMA, dedupe_messages
 from rowtide.plans import common as C
 from rowtide.operators.apply import live_keys
-from rowtide.plans.replica_jobs import replica_rows
 
 
 def _accepted(spark: SparkSession, data_dir: str, keep=("timestamp",)) -> DataFrame:
@@ -68,17 +67,17 @@ def announced_schema_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return J.unnest_ids(replica_rows(spark, data_dir), "Product_IDs", "product_id")
+    return J.unnest_ids(C.live_columns(spark, data_dir, "Product_IDs"), "Product_IDs", "product_id")
 
 
 def contract_services(spark: SparkSession, data_dir: str) -> DataFrame:
-    return J.unnest_ids(replica_rows(spark, data_dir), "Service_IDs", "service_id")
+    return J.unnest_ids(C.live_columns(spark, data_dir, "Service_IDs"), "Service_IDs", "service_id")
 
 
 def contract_operation_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     # A repeated operation name keeps its last value, as JSON readers do.
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
-    return J.unnest_operations(replica_rows(spark, data_dir))
+    return J.unnest_operations(C.live_columns(spark, data_dir, "ContractOperations"))
 
 
 def contracts_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +88,7 @@ def contracts_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_embedded_json(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
-    return J.malformed(replica_rows(spark, data_dir))
+    return J.malformed(C.live_columns(spark, data_dir, *J.EMBEDDED))
 
 
 

@@ -129,7 +129,15 @@ def diff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.lookup_keys(replica_rows(spark, data_dir), C.sent(spark, data_dir).select(KEY_COLUMN))
+    """Replica rows of the IDs verify runs sent.
+
+    The winner is decided per key, so the feed is first cut down to changes of
+    sent keys (a semi join; the planner broadcasts the ID list when AQE
+    measures it small) and only those are ranked.
+    """
+    ids = C.sent(spark, data_dir).select(KEY_COLUMN)
+    changes = A.applied_state(C.classified(spark, data_dir)).join(ids, on=KEY_COLUMN, how="left_semi")
+    return R.lookup_keys(A.materialize(changes), ids)
 
 
 def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
