@@ -81,3 +81,36 @@ def diff_tables(before: DataFrame, after: DataFrame) -> DataFrame:
         F.coalesce(F.col(f"b.{KEY_COLUMN}"), F.col(f"a.{KEY_COLUMN}")).alias(KEY_COLUMN),
         change.alias("change"),
     ).filter(F.col("change").isNotNull())
+
+
+def spelling(key):
+    """Key folded for comparing spellings: surrounding spaces dropped, upper case."""
+    return F.upper(F.trim(key))
+
+
+def spelling_collisions(keys: DataFrame) -> DataFrame:
+    """Groups of distinct keys that differ only in case or surrounding spaces.
+
+    They are different keys to the replica, which is rarely what the source
+    meant. One row per folded spelling with at least two distinct keys.
+    """
+    distinct = keys.select(KEY_COLUMN).distinct()
+    grouped = distinct.groupBy(spelling(F.col(KEY_COLUMN)).alias("folded_key")).agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.array_sort(F.collect_list(KEY_COLUMN)).alias("keys"),
+    )
+    return grouped.filter(F.col("spellings") >= 2)
+
+
+def near_misses(sent: DataFrame, replica_keys: DataFrame) -> DataFrame:
+    """Sent IDs missing from the replica whose folded spelling matches a key
+    that is there: likely recorded with a stray space or in other case."""
+    expected = sent.select("batch_name", KEY_COLUMN).distinct()
+    present = replica_keys.select(KEY_COLUMN)
+    missing = expected.join(present, on=KEY_COLUMN, how="left_anti")
+    candidates = present.select(
+        F.col(KEY_COLUMN).alias("replica_key"), spelling(F.col(KEY_COLUMN)).alias("_folded")
+    )
+    return missing.join(
+        candidates, spelling(missing[KEY_COLUMN]) == candidates["_folded"], "inner"
+    ).select("batch_name", KEY_COLUMN, "replica_key")

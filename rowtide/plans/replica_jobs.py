@@ -8,11 +8,12 @@ wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.functions.records import KEY_COLUMN
 from rowtide.operators import apply as A
 from rowtide.operators import reconcile as R
-from rowtide.operators.classify import DELETED, INSERTED, UPDATED, classify_messages
+from rowtide.operators.classify import APPLIED, DELETED, INSERTED, UPDATED, classify_messages
 from rowtide.plans import common as C
 from rowtide.session import new_run_dir
 from rowtide.sources import replica as store
@@ -155,3 +156,16 @@ def replicate_multi_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     per key is the latest change time, then the source's own order.
     """
     return A.materialize_multi_source(C.classified(spark, data_dir))
+
+
+def key_spelling_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of applied changes that collide once case and surrounding spaces are ignored."""
+    keys = C.classified(spark, data_dir, keep=(), row=False).filter(
+        F.col("outcome").isin(*APPLIED)
+    )
+    return R.spelling_collisions(keys)
+
+
+def reconcile_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sent IDs absent from the replica that match a live key up to case and spaces."""
+    return R.near_misses(C.sent(spark, data_dir), A.live_keys(C.compacted_keys(spark, data_dir)))
