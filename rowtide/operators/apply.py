@@ -29,7 +29,6 @@ from rowtide.functions.records import (
     KEY_COLUMN,
     REPLICA_COLUMNS,
     ROW_COLUMNS,
-    UPDATE_AFTER,
 )
 from rowtide.operators.classify import APPLIED, DELETED, INSERTED, INVALID, UPDATED
 
@@ -261,5 +260,3 @@ def to_entity(classified: DataFrame) -> DataFrame:
     """Replica row image of each accepted record, keyed by its message."""
     return classified.select("topic", "partition", "offset", *REPLICA_COLUMNS)
 
-
-UPSERT_TYPES = (INSERT, UPDATE_AFTER)

@@ -155,11 +155,6 @@ def decode_changes(messages: DataFrame) -> DataFrame:
     )
 
 
-def accepted_changes(messages: DataFrame, outcomes=APPLIED, keep=("timestamp",)) -> DataFrame:
-    """Decoded records whose outcome is in `outcomes`; landed repeats not removed."""
-    return classify_messages(messages, keep=keep).filter(F.col("outcome").isin(*outcomes))
-
-
 def invalid_messages(messages: DataFrame) -> DataFrame:
     """Distinct messages that would stop the replicator, with their payload."""
     classified = classify_messages(messages, keep=("value",), row=False)
