@@ -105,12 +105,13 @@ def stale_changes_after_delete(applied: DataFrame) -> DataFrame:
     distinct = dedupe_messages(
         applied.select(*MESSAGE_ID, KEY_COLUMN, *ORDER, MESSAGE_TS, "event_type")
     )
-    deletes = distinct.filter(F.col("event_type") == DELETE)
+    # Every branch reads the same columns of `distinct`, so the planner reuses
+    # its shuffle instead of decoding the feed again for each branch.
+    orders = distinct.select(
+        KEY_COLUMN, *ORDER, F.when(F.col("event_type") == DELETE, F.col(MESSAGE_TS)).alias("_delete_ts")
+    )
     upserts = distinct.filter(F.col("event_type").isin(INSERT, UPDATE_AFTER))
-    # Upserts join in with no time of their own, so every order the key has
-    # gets the earliest time of the deletes above it.
-    orders = deletes.unionByName(upserts.withColumn(MESSAGE_TS, F.lit(None).cast("timestamp")))
-    marked = _join_on_order(upserts, _min_ts_of_higher_orders(orders, MESSAGE_TS))
+    marked = _join_on_order(upserts, _min_ts_of_higher_orders(orders, "_delete_ts"))
     stale = F.col("_higher_min").isNotNull() & (F.col("_higher_min") < F.col(MESSAGE_TS))
     return marked.filter(stale).select(*MESSAGE_ID, KEY_COLUMN, *ORDER)
 
