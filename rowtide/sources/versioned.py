@@ -1,7 +1,9 @@
 """Folders of numbered outputs that readers see only once fully written.
 
 Every write goes to a new folder `<root>/<kind>/<version>-<attempt>`; after
-it succeeds, a one-row marker under `<root>/_commits/` makes it visible. A
+it succeeds, a one-row marker under `<root>/_commits/<kind>/` makes it
+visible (optionally in a named segment of that kind, so readers can list just
+the markers they need). A
 write that is retried (same version, e.g. a replayed micro-batch) gets a new
 attempt folder, and readers use one committed attempt per version, so a
 retry replaces its own earlier output and a crash mid-write leaves nothing
@@ -30,20 +32,28 @@ def _attempt() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def commit_marker(spark: SparkSession, root: str, kind: str, version: int, attempt: str, path: str) -> None:
+def _marker_dir(root: str, kind: str, segment: str | None) -> str:
+    return f"{root}/_commits/{kind}" + (f"/{segment}" if segment else "")
+
+
+def commit_marker(
+    spark: SparkSession, root: str, kind: str, version: int, attempt: str, path: str, segment: str | None = None
+) -> None:
     """Make the finished folder `path` visible as `version` of `kind` under `root`."""
     marker = spark.createDataFrame([(version, attempt, kind, path)], MARKER_SCHEMA)
     marker.coalesce(1).write.mode("errorifexists").parquet(
-        f"{root}/_commits/{kind}-{version:015d}-{attempt}"
+        f"{_marker_dir(root, kind, segment)}/{version:015d}-{attempt}"
     )
 
 
-def write_version(spark: SparkSession, root: str, kind: str, version: int, df: DataFrame) -> str:
+def write_version(
+    spark: SparkSession, root: str, kind: str, version: int, df: DataFrame, segment: str | None = None
+) -> str:
     """Write `df` as `version` of `kind` and commit it; returns the data folder."""
     attempt = _attempt()
     path = f"{root}/{kind}/{version:015d}-{attempt}"
     df.write.mode("errorifexists").parquet(path)
-    commit_marker(spark, root, kind, version, attempt, path)
+    commit_marker(spark, root, kind, version, attempt, path, segment)
     return path
 
 
@@ -55,16 +65,18 @@ def write_split_version(spark: SparkSession, df: DataFrame, targets: dict, versi
 
     `df` carries a `_output` column naming each row's output; rows are written
     once, partitioned by it, under `folder`. `targets` maps an output name to
-    (root, kind): that part is committed as `version` of `kind` under `root`.
-    An output with no rows is committed too and reads back empty.
+    (root, kind) or (root, kind, segment): that part is committed as `version`
+    of `kind` under `root`. An output with no rows is committed too and reads
+    back empty.
     """
     attempt = _attempt()
     base = f"{folder}/{version:015d}-{attempt}"
     df.write.mode("errorifexists").partitionBy(SPLIT).parquet(base)
     paths = {}
-    for name, (root, kind) in targets.items():
+    for name, target in targets.items():
+        root, kind, segment = (tuple(target) + (None,))[:3]
         path = f"{base}/{SPLIT}={name}"
-        commit_marker(spark, root, kind, version, attempt, path)
+        commit_marker(spark, root, kind, version, attempt, path, segment)
         paths[name] = path
     return paths
 
@@ -90,26 +102,33 @@ def read_paths(spark: SparkSession, paths: list, schema: T.StructType) -> DataFr
     return out
 
 
-def committed(spark: SparkSession, root: str, kinds=None) -> list:
-    """Committed markers, one attempt per (kind, version), ordered by version.
-
-    Markers are one tiny row per write, so collecting them is cheap.
-    """
+def _markers(spark: SparkSession, folder: str) -> list:
     try:
-        rows = (
+        return (
             spark.read.schema(MARKER_SCHEMA)
             .option("recursiveFileLookup", "true")
-            .parquet(f"{root}/_commits")
+            .parquet(folder)
             .collect()
         )
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return []
         raise
+
+
+def committed(spark: SparkSession, root: str, kinds, segment: str | None = None) -> list:
+    """Committed markers of `kinds` (in `segment`, if given), one attempt per
+    (kind, version), ordered by version.
+
+    Only the marker folders of the asked kinds (and segment) are listed; each
+    marker is one tiny row, so collecting them is cheap.
+    """
+    rows = []
+    for kind in kinds:
+        rows.extend(_markers(spark, _marker_dir(root, kind, segment)))
     chosen = {}
     for r in sorted(rows, key=lambda r: (r["kind"], r["version"], r["attempt"])):
-        if kinds is None or r["kind"] in kinds:
-            chosen.setdefault((r["kind"], r["version"]), r)
+        chosen.setdefault((r["kind"], r["version"]), r)
     return sorted(chosen.values(), key=lambda r: r["version"])
 
 

@@ -138,8 +138,12 @@ def test_compaction_during_stream_keeps_replica(spark, tmp_path):
     S.run_to_end(S.replicate(spark, feed, root, f"{root}/_ck", S.QUARANTINE, compact_every=2))
     msgs = [r for c in chunks for r in c]
     assert replica_dict(store.read_replica(spark, f"{root}/replica")) == model.replay(msgs)
-    kinds = {m["kind"] for m in committed(spark, f"{root}/replica")}
-    assert kinds == {"base", "delta"}
+    bases = committed(spark, f"{root}/replica", ("base",))
+    assert bases, "the store was compacted while streaming"
+    # Readers only list the delta markers written since the newest base.
+    newest = bases[-1]["version"]
+    recent = committed(spark, f"{root}/replica", ("delta",), store.delta_segment(spark, f"{root}/replica"))
+    assert len(recent) <= 2 and all(m["version"] > newest for m in recent)
 
 
 def test_audit_stream_with_repeat_horizon(spark, tmp_path):
