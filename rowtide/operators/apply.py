@@ -32,13 +32,12 @@ from rowtide.functions.records import (
 )
 from rowtide.operators.classify import APPLIED, DELETED, INSERTED, INVALID, UPDATED
 
-# Columns a compacted change carries: key, type, order, image, arrival.
+# Order of a change: its origin, transaction position and arrival.
 ORDER_COLUMNS = ("origin", "sequence", "event_number", "message_ts", "topic", "partition", "offset")
+# A compacted change as the compact_changes job reports it.
 COMPACT_COLUMNS = (KEY_COLUMN, "event_type", "sequence", "event_number") + ROW_COLUMNS
-STATE_COLUMNS = (
-    (KEY_COLUMN, "event_type") + ORDER_COLUMNS
-    + ROW_COLUMNS
-)
+# A change as the replica store keeps it: key, type, order and row image.
+STATE_COLUMNS = (KEY_COLUMN, "event_type") + ORDER_COLUMNS + ROW_COLUMNS
 
 FEED_ORIGIN = 1
 TABLE_ORIGIN = 0
