@@ -6,6 +6,8 @@ busy contract or partition does not funnel its rows into a single task.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,19 @@ def resume_points(offsets: DataFrame, group: str) -> DataFrame:
     return F.broadcast(commits.select(*PARTITION, F.col("committed_offset").alias("resume_offset")))
 
 
+def kafka_starting_offsets(points: DataFrame) -> str:
+    """Resume points as the `startingOffsets` JSON of Spark's Kafka source.
+
+    One entry per committed partition (bounded by the topics' partition count,
+    so collecting it is safe). Kafka starts partitions missing from the JSON
+    at the query's default, so pass `startingOffsets` for the rest as usual.
+    """
+    offsets: dict = {}
+    for row in points.select("topic", "partition", "resume_offset").collect():
+        offsets.setdefault(row["topic"], {})[str(row["partition"])] = int(row["resume_offset"])
+    return json.dumps(offsets, sort_keys=True)
+
+
 def at_or_after(messages: DataFrame, points: DataFrame) -> DataFrame:
     """Messages at or after their partition's resume point; all of a partition without one."""
     joined = messages.join(points, on=list(PARTITION), how="left")

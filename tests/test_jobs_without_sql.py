@@ -287,3 +287,24 @@ def test_change_envelope_carries_labels_and_record(spark):
     )
     got = sorted((e["key"], e["processId"], e["eventName"], e["eventData"]["Tags"]) for e in env)
     assert got == expected
+
+
+def test_kafka_starting_offsets_from_latest_commits(spark):
+    import datetime as dt
+
+    from rowtide.operators.monitoring import kafka_starting_offsets, resume_points
+    from rowtide.sources.changelog import OFFSETS_SCHEMA
+
+    t = dt.datetime(2026, 9, 7)
+    # Made-up commits: a later commit moved partition 0 backwards (a reset).
+    offsets = spark.createDataFrame(
+        [
+            (1, "contract-replicator", "feed", 0, 50, t),
+            (2, "contract-replicator", "feed", 0, 40, t),
+            (3, "contract-replicator", "feed", 1, 7, t),
+            (4, "contract-auditor", "feed", 2, 99, t),
+        ],
+        OFFSETS_SCHEMA,
+    )
+    got = json.loads(kafka_starting_offsets(resume_points(offsets, "contract-replicator")))
+    assert got == {"feed": {"0": 40, "1": 7}}
