@@ -1,6 +1,7 @@
 """Run one named job from the command line.
 
     python -m rowtide <job> <data_dir> [--master local[8]] [--show 20] [--out PATH]
+    python -m rowtide --list
 
 The job is looked up by name in the job modules of `rowtide.plans`. With
 `--out`, the result is written as parquet; otherwise `--show` rows are printed.
@@ -27,7 +28,31 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
+def list_jobs() -> list:
+    """(name, first docstring line) of every job: public functions of
+    (spark, data_dir) in the job modules."""
+    import inspect
+
+    jobs = {}
+    for module in JOB_MODULES:
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if name.startswith("_") or fn.__module__ != module.__name__:
+                continue
+            if list(inspect.signature(fn).parameters) != ["spark", "data_dir"]:
+                continue
+            alias = next((a for a, target in ALIASES.items() if target == name), name)
+            doc = (inspect.getdoc(fn) or "").splitlines()
+            jobs[alias] = doc[0] if doc else ""
+    return sorted(jobs.items())
+
+
 def main(argv=None) -> int:
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        for name, doc in list_jobs():
+            print(f"{name:36s} {doc}")
+        return 0
     parser = argparse.ArgumentParser(prog="rowtide", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("data_dir")

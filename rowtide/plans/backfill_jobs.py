@@ -28,6 +28,7 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_to_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts table as insert change records numbered 0..n-1, to backfill a replica."""
     return _changes(spark, data_dir)
 
 

@@ -23,23 +23,28 @@ def read_changelog_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_landed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed with landed-twice rows removed: one row per (topic, partition, offset)."""
     msgs = C.messages(spark, data_dir)
     return K.dedupe_messages(msgs).select(*MESSAGE_ID, "value", "key", "timestamp")
 
 
 def skip_schema_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed without schema announcements."""
     return K.skip_schema_records(C.messages(spark, data_dir)).select(*COORDS)
 
 
 def skip_empty_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed without null, blank or literal-null payloads."""
     return K.skip_empty_payloads(C.messages(spark, data_dir)).select(*COORDS)
 
 
 def decode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed change records for every data message (repeats kept), marking those that do not decode."""
     return K.decode_changes(C.messages(spark, data_dir))
 
 
 def audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome, event type and key of every distinct message, as a plan (audit_changes writes it)."""
     return K.audit_changes(C.messages(spark, data_dir))
 
 
@@ -51,14 +56,17 @@ def audit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_outcome_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per outcome; the totals add up to the number of distinct messages read."""
     return K.outcome_totals(audit_rows(spark, data_dir))
 
 
 def require_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages with a known event type but no row key; the replicator fails on them."""
     return K.require_key(audit_rows(spark, data_dir))
 
 
 def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table action (insert, update, delete) of every applied message."""
     return K.route_changes(audit_rows(spark, data_dir))
 
 
@@ -73,10 +81,12 @@ def check_feed(spark: SparkSession, data_dir: str) -> None:
 
 
 def event_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace label (sequence-event_number-timestamp-event_type-key) of every decoded message."""
     return E.event_keys(C.classified(spark, data_dir, keep=(), row=False))
 
 
 def process_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process label (event_type-key) of every decoded message."""
     return E.process_ids(C.classified(spark, data_dir, keep=(), row=False))
 
 

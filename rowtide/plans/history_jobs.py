@@ -16,30 +16,37 @@ def _applied(spark: SparkSession, data_dir: str, row: bool = False) -> DataFrame
 
 
 def contract_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every contract with the order range in which it was current (a history table)."""
     return H.versions(H.counted_changes(_applied(spark, data_dir, row=True)))
 
 
 def upserts_of_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update after-images that met a key which was not live at that point, so the replica created it."""
     return H.upserts_of_missing_keys(H.counted_changes(_applied(spark, data_dir)), C.snapshot(spark, data_dir))
 
 
 def stale_changes_after_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserts and updates that arrived after a newer delete of their key; the tombstone keeps them out."""
     return H.stale_changes_after_delete(_applied(spark, data_dir))
 
 
 def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contract, changes that arrived after a newer change of the same key, and all its changes."""
     return H.out_of_order_arrivals(_applied(spark, data_dir))
 
 
 def key_change_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates that changed a row key, and whether the old key's row is still live in the replica."""
     pairs = H.key_change_pairs(C.classified(spark, data_dir, keep=(), row=False))
     return H.key_change_orphans(pairs, live_keys(C.compacted_keys(spark, data_dir)))
 
 
 def key_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each original key renamed by updates, the key it ended up under after following the renames."""
     pairs = H.key_change_pairs(C.classified(spark, data_dir, keep=(), row=False))
     return H.rename_chains(spark, pairs)
 
 
 def live_count_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many contracts the replica held at the end of each UTC day of the feed, days without messages included."""
     return H.live_count_daily(_applied(spark, data_dir), C.messages(spark, data_dir))

@@ -68,6 +68,7 @@ def materialize_onto_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def onto_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts table with the whole feed applied, as a plan (materialize_onto_snapshot writes it)."""
     state = A.table_as_state(C.snapshot(spark, data_dir)).unionByName(
         A.applied_state(C.classified(spark, data_dir))
     )
@@ -85,26 +86,32 @@ def write_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts table with only the feed's inserts applied; the newest insert per key replaces the whole row."""
     return A.apply_only(C.snapshot(spark, data_dir), C.classified(spark, data_dir), INSERTED)
 
 
 def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts table with only update after-images applied; an update of a missing key creates it."""
     return A.apply_only(C.snapshot(spark, data_dir), C.classified(spark, data_dir), UPDATED)
 
 
 def apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts table with only the feed's deletes applied; deleting a missing key does nothing."""
     return A.apply_only(C.snapshot(spark, data_dir), C.classified(spark, data_dir, row=False), DELETED)
 
 
 def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning change per key, deletes kept as tombstones: the feed compacted to its last word per key."""
     return A.compact_changes(C.compacted(spark, data_dir))
 
 
 def tombstone_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose latest change is a delete, with that delete's order."""
     return A.tombstones(C.compacted_keys(spark, data_dir))
 
 
 def purge_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compacted state without tombstones older than the replay horizon; every live row kept."""
     purged = A.purge_tombstones(C.compacted_keys(spark, data_dir), TOMBSTONE_HORIZON)
     return purged.select(KEY_COLUMN, "event_type", "sequence", "event_number")
 
@@ -115,6 +122,7 @@ def state_as_of(spark: SparkSession, data_dir: str, sequence: int) -> DataFrame:
 
 
 def state_as_of_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replica as it stood at a past source transaction number."""
     return state_as_of(spark, data_dir, AS_OF_SEQUENCE)
 
 
@@ -126,6 +134,7 @@ def net_changes_between(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys added, removed or changed between the contracts table and the same table with the feed applied."""
     return R.diff_tables(C.snapshot(spark, data_dir), onto_snapshot_rows(spark, data_dir))
 
 
@@ -142,10 +151,12 @@ def lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per verify run: distinct IDs sent, how many the replica holds, and how many are missing."""
     return R.reconcile(C.sent(spark, data_dir), A.live_keys(C.compacted_keys(spark, data_dir)))
 
 
 def reconcile_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per verify run, the sent IDs absent from the replica and why: deleted or never applied."""
     return R.missing_ids(C.sent(spark, data_dir), C.compacted_keys(spark, data_dir))
 
 
