@@ -196,6 +196,36 @@ def up_to_sequence(state: DataFrame, sequence: int) -> DataFrame:
     return state.filter(F.col("sequence").isNull() | (F.col("sequence") <= F.lit(sequence)))
 
 
+def net_changes(state: DataFrame, earlier: int, later: int) -> DataFrame:
+    """Keys added, removed or changed between the states at two sequences.
+
+    Each change is tagged with the horizons it belongs to (a change up to
+    `earlier`, or without a sequence, belongs to both), so one decode and one
+    ranking give both states: the winner per (key, horizon). A key then has at
+    most two rows, compared without a further join.
+    """
+    seq = F.col("sequence")
+    horizons = F.when(seq.isNull() | (seq <= F.lit(earlier)), F.array(F.lit(1), F.lit(2))).when(
+        seq <= F.lit(later), F.array(F.lit(2))
+    )
+    tagged = state.select(*STATE_COLUMNS, F.explode(horizons).alias("_h"))
+    live = latest_per_key(tagged, keys=(KEY_COLUMN, "_h")).filter(F.col("event_type") != DELETE)
+    image = F.struct(*[F.col(c) for c in ROW_COLUMNS])
+    pairs = live.groupBy(KEY_COLUMN).agg(
+        F.max(F.when(F.col("_h") == 1, image)).alias("_b"),
+        F.max(F.when(F.col("_h") == 2, image)).alias("_a"),
+    )
+    differs = F.lit(False)
+    for c in ROW_COLUMNS:
+        differs = differs | ~F.col(f"_b.{c}").eqNullSafe(F.col(f"_a.{c}"))
+    change = (
+        F.when(F.col("_b").isNull(), F.lit("added"))
+        .when(F.col("_a").isNull(), F.lit("removed"))
+        .when(differs, F.lit("changed"))
+    )
+    return pairs.select(KEY_COLUMN, change.alias("change")).filter(F.col("change").isNotNull())
+
+
 def apply_only(table: DataFrame, classified: DataFrame, outcome: str) -> DataFrame:
     """Apply one kind of change to a table.
 

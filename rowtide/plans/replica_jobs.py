@@ -128,9 +128,8 @@ def state_as_of_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_changes_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys added, removed or changed between two transaction numbers."""
-    before = state_as_of(spark, data_dir, NET_CHANGES_FROM)
-    after = state_as_of(spark, data_dir, NET_CHANGES_TO)
-    return R.diff_tables(before, after)
+    state = A.applied_state(C.classified(spark, data_dir))
+    return A.net_changes(state, NET_CHANGES_FROM, NET_CHANGES_TO)
 
 
 def diff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
