@@ -214,31 +214,39 @@ def transaction_summary(accepted: DataFrame) -> DataFrame:
     )
 
 
-def contract_change_summary(applied: DataFrame, live: DataFrame) -> DataFrame:
-    """Per contract: distinct inserts, updates, deletes; sequence range; live now."""
-    changes = applied.select(KEY_COLUMN, "event_type", "sequence", "event_number").dropDuplicates()
+def contract_change_summary(applied: DataFrame) -> DataFrame:
+    """Per contract: distinct inserts, updates, deletes; sequence range; live now.
 
-    def n(etype: str):
-        return F.count(F.when(F.col("event_type") == etype, F.lit(1))).alias(
-            {"insert": "inserts", "update_after": "updates", "delete": "deletes"}[etype]
-        )
+    Two map-side-combined aggregations and no join: first one row per distinct
+    (key, type, sequence, event_number) carrying its latest arrival, then per
+    key the counts, the sequence range, and the highest-ordered change, whose
+    type says whether the key is live (the same winner rule as the replica).
+    """
+    arrival = F.struct(
+        F.col(MESSAGE_TS).alias("ts"), F.col("topic").alias("t"), F.col("partition").alias("p"), F.col("offset").alias("o")
+    )
+    changes = applied.groupBy(KEY_COLUMN, "event_type", "sequence", "event_number").agg(
+        F.max(arrival).alias("_arrival")
+    )
+    order = F.struct(
+        F.col("sequence").isNotNull().alias("s0"),
+        F.coalesce(F.col("sequence"), F.lit(0)).alias("s1"),
+        F.col("event_number").isNotNull().alias("e0"),
+        F.coalesce(F.col("event_number"), F.lit(0)).alias("e1"),
+        F.col("_arrival").alias("a"),
+        (F.col("event_type") != "delete").alias("live"),
+    )
+
+    def n(etype: str, name: str):
+        return F.count(F.when(F.col("event_type") == etype, F.lit(1))).alias(name)
 
-    summary = changes.groupBy(KEY_COLUMN).agg(
-        n("insert"),
-        n("update_after"),
-        n("delete"),
+    return changes.groupBy(KEY_COLUMN).agg(
+        n("insert", "inserts"),
+        n("update_after", "updates"),
+        n("delete", "deletes"),
         F.min("sequence").alias("first_sequence"),
         F.max("sequence").alias("last_sequence"),
-    )
-    keys = live.select(KEY_COLUMN, F.lit(True).alias("_live"))
-    return summary.join(keys, on=KEY_COLUMN, how="left").select(
-        KEY_COLUMN,
-        "inserts",
-        "updates",
-        "deletes",
-        "first_sequence",
-        "last_sequence",
-        F.coalesce(F.col("_live"), F.lit(False)).alias("live"),
+        F.max(order)["live"].alias("live"),
     )
 
 

@@ -10,7 +10,6 @@ from rowtide.operators import monitoring as M
 from rowtide.functions.records import KEY_COLUMN
 from rowtide.operators.classify import ACCEPTED, APPLIED, INSERTED, INVALID, SKIPPED_SCHEMA, dedupe_messages
 from rowtide.plans import common as C
-from rowtide.operators.apply import live_keys
 
 
 def _accepted(spark: SparkSession, data_dir: str, keep=("timestamp",)) -> DataFrame:
@@ -68,7 +67,7 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contract: distinct inserts, updates and deletes, first and last sequence, and whether it is live now."""
-    return M.contract_change_summary(_applied(spark, data_dir, keep=()), live_keys(C.compacted_keys(spark, data_dir)))
+    return M.contract_change_summary(_applied(spark, data_dir))
 
 
 def announced_schema_fields(spark: SparkSession, data_dir: str) -> DataFrame:
