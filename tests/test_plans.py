@@ -40,3 +40,16 @@ def test_scan_reads_only_needed_columns(spark, folder):
 def test_audit_decodes_without_row_image(spark, folder):
     plan = physical(feed_jobs.audit_rows(spark, folder))
     assert "ContractInfoAssets" not in plan
+
+
+def test_backfill_is_one_scan_one_shuffle(spark, folder):
+    from rowtide.operators.apply import compact_with_rejects
+    from rowtide.operators.classify import classify_messages
+    from rowtide.sources.changelog import read_changelog
+
+    feed = read_changelog(spark, f"{folder}/change_messages.parquet")
+    plan = physical(compact_with_rejects(classify_messages(feed, keep=("timestamp", "value"))))
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("from_json(") == 1
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    assert plan.count("WindowGroupLimit") == 2
