@@ -1,6 +1,7 @@
 """Run one named job from the command line.
 
     python -m rowtide <job> <data_dir> [--master local[8]] [--show 20] [--out PATH]
+    python -m rowtide <job> <data_dir> --explain
     python -m rowtide --list
 
 The job is looked up by name in the job modules of `rowtide.plans`. With
@@ -59,11 +60,14 @@ def main(argv=None) -> int:
     parser.add_argument("--master", default=None)
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--out", default=None)
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan")
     args = parser.parse_args(argv)
     job = find_job(args.job)
     spark = build_session(args.master, app_name=f"rowtide-{args.job}")
     result = job(spark, args.data_dir)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=60)
