@@ -153,7 +153,7 @@ def rename_chains(spark: SparkSession, pairs: DataFrame) -> DataFrame:
     together, one join per hop. The edge list and each hop's frontier are
     checkpointed to the session's shared checkpoint folder, which cuts the
     lineage, so a hop never recomputes the feed or earlier hops; only the
-    frontier's row count returns to the driver.
+    question whether the frontier is empty returns to the driver.
     """
     work_root(spark)
     edges = (
@@ -176,7 +176,7 @@ def rename_chains(spark: SparkSession, pairs: DataFrame) -> DataFrame:
     ).checkpoint()
     state_cols = ["start_id", "current", "last_sequence", "hops", "visited"]
     finished = []
-    while frontier.count() > 0:
+    while not frontier.isEmpty():
         usable = frontier.join(edges, frontier["current"] == edges["_from"], "inner").filter(
             F.col("last_sequence").isNull() | (F.col("_seq") > F.col("last_sequence"))
         )
