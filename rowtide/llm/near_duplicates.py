@@ -7,9 +7,10 @@ cell if the same shingles come first in a random order of all shingles, and each
 lies in BANDS cells, so that a pair at the threshold misses all common cells with
 a probability below 1e-6. In every cell the first document is the pivot. Members
 within the threshold of it are linked at once, which joins large groups of copies
-in linear time. Cells whose members are not connected by then are joined exactly:
-by the triangle inequality, linked documents differ in their distance to the pivot
-by the threshold at most, so each ring around the pivot meets only its neighbour.
+in linear time. Cells whose members are not connected by then are joined exactly,
+in regions of bounded size with pivots of their own: by the triangle inequality,
+linked documents differ in their distance to a pivot by the threshold at most, and
+only documents in such a window meet.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ SHINGLE = 5
 SIMILAR = 75  # percent
 BANDS = 30
 PER_BAND = 3
-#: Ring members that one task compares at once.
+#: Members of a region that one task compares at once.
 BLOCK = 512
+#: Components of so many members are joined as a region of their own.
+LARGE_COMPONENT = 64
 BROADCAST_ROWS = 1_000_000
 
 _random = np.random.default_rng(20)
@@ -121,6 +124,11 @@ def similar(common, a, b, percent: int):
     return 100 * common >= percent * (a + b - common)
 
 
+def distance(a: np.ndarray, b: np.ndarray) -> float:
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 1 - common / (len(a) + len(b) - common)
+
+
 def links_between(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     """(left id, right id) of similar sets. Counts common shingles by looking up all of left in each of right."""
     flat = np.concatenate(left["shingles"].to_list())
@@ -139,6 +147,22 @@ def links_between(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> list
     return found
 
 
+def join_region(seekers: pd.DataFrame, near: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links from seekers to near ones of other components, one for each such component."""
+    found = {}
+    if len(seekers) and len(near):
+        # Linked sets differ in their distance to any pivot by the distance threshold at most.
+        width, pivot = 1 - percent / 100 + 1e-9, near["shingles"].iloc[0]
+        own = np.sort([distance(s, pivot) for s in seekers["shingles"]])
+        other = np.array([distance(s, pivot) for s in near["shingles"]])
+        near = near[np.searchsorted(own, other + width, "right") > np.searchsorted(own, other - width, "left")]
+        component = dict(zip(near["id"], near["component"])) | dict(zip(seekers["id"], seekers["component"]))
+        for a, b in links_between(seekers, near, percent):
+            if component[a] != component[b]:
+                found.setdefault((a, component[b]), b)
+    return pd.DataFrame([(a, b) for (a, _), b in found.items()], columns=["a", "b"], dtype="int64")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", percent: int = SIMILAR) -> DataFrame:
     """One row per row of docs: id, n_shingles and component_id, the smallest id reachable over links.
 
@@ -171,77 +195,81 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", percent: int = S
     measured = saved(
         spokes.join(sets.toDF("member", "member_set"), "member")
         .join(sets.toDF("pivot", "pivot_set"), "pivot")
-        .select("member", "pivot", common.alias("common"), (F.size("member_set") + F.size("pivot_set")).alias("sizes"))
-        .withColumn("distance", 1 - F.col("common") / (F.col("sizes") - F.col("common"))),
+        .select("member", "pivot", common.alias("common"), (F.size("member_set") + F.size("pivot_set")).alias("sizes")),
         "near-duplicates-spokes",
     )
     links = measured.filter(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select(
         F.col("member").alias("a"), F.col("pivot").alias("b")
     )
     joined = smallest_reachable(links)
-    more = saved(ring_links(placed, measured, joined, sets, percent), "near-duplicates-rings")
+    more = saved(remaining_links(placed, joined, sets, percent), "near-duplicates-links")
     groups = smallest_reachable(links.unionByName(more))
     return stands.join(groups.withColumnRenamed("id", "member"), "member", "left").select(
         F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "member").alias("component_id")
     )
 
 
-def ring_links(placed: DataFrame, measured: DataFrame, joined: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between members of a cell that are not connected yet.
+def remaining_links(placed: DataFrame, joined: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between members of a cell that the pivots have not connected.
 
-    Of each cell only members outside the pivot's component look for partners; they
-    look in their own ring around the pivot and the next ones. Rings are as wide as the distance threshold.
+    Members outside the pivot's component look for partners: in the cell among members
+    of small components, and in each large component that has a member in the cell.
+    A large component is so compared once, and not again in every cell.
     """
-    width = 1 - percent / 100
-    known = joined.withColumnRenamed("id", "member")
-    members = (
+    sizes = joined.groupBy("component").agg(F.count("*").alias("size"))
+    known = joined.join(sizes, "component").select(F.col("id").alias("member"), "component", "size")
+    members = saved(
         placed.filter("n > 2")
         .join(known, "member", "left")
-        .join(known.toDF("pivot", "pivot_component"), "pivot", "left")
-        .withColumn("component", F.coalesce("component", "member"))
-        .withColumn("outside", F.col("component") != F.coalesce("pivot_component", "pivot"))
-        .join(measured.select("member", "pivot", "distance"), ["member", "pivot"])
-        .select("cell", "member", "component", "outside", F.floor(F.col("distance") / width).cast("int").alias("ring"))
+        .join(known.select(F.col("member").alias("pivot"), F.col("component").alias("pivot_component")), "pivot", "left")
+        .select(
+            "cell",
+            "member",
+            F.coalesce("component", "member").alias("component"),
+            F.coalesce("size", F.lit(1)).alias("size"),
+            F.coalesce("pivot_component", "pivot").alias("pivot_component"),
+        ),
+        "near-duplicates-members",
     )
+    large = F.col("size") >= LARGE_COMPONENT
+    small = members.filter(~large).withColumn("seeks", F.col("component") != F.col("pivot_component"))
     # Cells with the same members are joined once.
-    cells = members.groupBy("cell").agg(
-        F.max("outside").alias("open"),
+    cells = small.groupBy("cell").agg(
+        F.max("seeks").alias("open"),
         F.count("*").alias("n"),
         F.bit_xor(F.xxhash64("member")).alias("x"),
         F.sum(F.hash("member").cast("long")).alias("s"),
     )
-    cells = cells.filter("open").groupBy("n", "x", "s").agg(F.min("cell").alias("cell"))
-    members = saved(members.join(cells.select("cell", "n"), "cell"), "near-duplicates-members")
-    blocks = (F.col("n") / BLOCK).cast("int") + 1
-    block, every = F.pmod(F.xxhash64("member"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    key = ["cell", "ring", "seeker_block", "member_block"]
-    seekers = members.filter("outside").withColumn("seeker_block", block).withColumn("member_block", every)
-    around = (
-        members.withColumn("member_block", block)
-        .withColumn("seeker_block", every)
-        .withColumn("ring", F.explode(F.array(F.col("ring") - 1, F.col("ring"), F.col("ring") + 1)))
-        .join(seekers.select(key).distinct(), key, "left_semi")
+    cells = cells.filter("open and n > 1").groupBy("n", "x", "s").agg(F.min("cell").alias("cell"))
+    small = small.join(cells.select("cell", "n"), "cell").withColumnRenamed("cell", "region")
+    present = members.filter(large).select("cell", F.col("component").alias("region"), F.col("size").alias("n")).distinct()
+    visitors = (
+        members.join(present, "cell")
+        .filter((F.col("component") != F.col("region")) & (~large | (F.col("component") < F.col("region"))))
+        .select("region", "member", "component", "n")
+        .distinct()
     )
+    visited = known.filter(large).select(F.col("component").alias("region"), "member", "component", F.col("size").alias("n"))
+    visited = visited.join(visitors.select("region").distinct(), "region", "left_semi")
+
+    blocks = (F.col("n") / BLOCK).cast("int") + 1
+    # Both sides need keys of the same type, or they land in different tasks.
+    block, every = F.pmod(F.xxhash64("member"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
+    columns = ["region", "member", "component", "n"]
+    seekers = small.filter("seeks").select(columns).unionByName(visitors)
+    near = small.select(columns).unionByName(visited)
+    seekers = seekers.withColumn("seeker_block", block).withColumn("near_block", every)
+    near = near.withColumn("near_block", block).withColumn("seeker_block", every)
+    key = ["region", "seeker_block", "near_block"]
+    near = near.join(seekers.select(key).distinct(), key, "left_semi")
 
     def with_sets(rows: DataFrame) -> DataFrame:
         found = rows.join(sets.withColumnRenamed("id", "member"), "member")
         return found.select("member", "component", "shingles", *key).toDF("id", "component", "shingles", *key)
 
-    def join_ring(seeking: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
-        # A member that joins a component on the way needs no second link to it.
-        found, component = [], dict(zip(near["id"], near["component"]))
-        if len(seeking) and len(near):
-            linked = set()
-            for a, b in links_between(seeking, near, percent):
-                own = component.get(a, a)
-                if own != component[b] and (a, component[b]) not in linked:
-                    linked.add((a, component[b]))
-                    found.append((a, b))
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
     return (
         with_sets(seekers)
         .groupBy(*key)
-        .cogroup(with_sets(around).groupBy(*key))
-        .applyInPandas(join_ring, "a long, b long")
+        .cogroup(with_sets(near).groupBy(*key))
+        .applyInPandas(lambda a, b: join_region(a, b, percent), "a long, b long")
     )
