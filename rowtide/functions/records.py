@@ -110,11 +110,24 @@ def decode_payload(value: Column, row=True) -> Column:
 def is_single_value(value: Column) -> Column:
     """True when the text is exactly one JSON value, with nothing after it.
 
-    The JSON reader stops after the first complete object and ignores what
-    follows; wrapping the text in brackets and counting array elements makes
-    trailing text (or a second object) fail.
+    The JSON reader stops after the first complete value and ignores what
+    follows. As the only element of an array the text must count as one, and
+    before a further element as two: a bracket of its own that ends the first
+    array early cuts off the further element.
     """
-    return F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == F.lit(1)
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]")))
+    return (alone == 1) & (followed == 2)
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The start of a timestamp's UTC hour, whatever the session's time zone."""
+    return F.timestamp_micros(F.unix_micros(ts) - F.pmod(F.unix_micros(ts), F.lit(3_600_000_000)))
 
 
 def label(*parts: Column) -> Column:

@@ -56,33 +56,24 @@ def change_order() -> list[Column]:
     ]
 
 
-def multi_source_order() -> list[Column]:
-    """Order for keys written by several replication domains or servers.
-
-    Transaction numbers restart per source, so across sources the record's
-    change time (epoch seconds) decides; within one second the source's own
-    transaction order and then arrival break ties. Records without a change
-    time rank lowest.
-    """
-    return [
-        F.col("origin").desc(),
-        F.col("change_time").desc_nulls_last(),
-        F.col("domain").desc_nulls_last(),
-        F.col("server_id").desc_nulls_last(),
-        F.col("sequence").desc_nulls_last(),
-        F.col("event_number").desc_nulls_last(),
-        F.col("message_ts").desc_nulls_last(),
-        F.col("topic").desc_nulls_last(),
-        F.col("partition").desc_nulls_last(),
-        F.col("offset").desc_nulls_last(),
-    ]
+SOURCE = ("domain", "server_id")
 
 
 def materialize_multi_source(classified: DataFrame) -> DataFrame:
-    """Current rows when changes come from several domains or servers."""
+    """Current rows when several databases write the same keys.
+
+    Transaction numbers rise within one source only, so they pick each source's
+    last change of a key; between sources the later arrival at the broker wins. Record
+    times are not compared: clocks differ, and some writers cut them short. Changes that
+    name no source have no numbering to trust and go by arrival alone.
+    """
     applied = classified.filter(F.col("outcome").isin(*APPLIED))
-    changes = as_state(applied, "domain", "server_id", F.col("timestamp").alias("change_time"))
-    return live_rows(latest_per_key(changes, order=multi_source_order()))
+    changes = as_state(applied, *SOURCE)
+    numbered = F.col("domain").isNotNull() & F.col("server_id").isNotNull()
+    arrival = change_order()[3:]
+    within = [F.when(numbered, F.col(c)).desc_nulls_last() for c in ("sequence", "event_number")]
+    last_of_source = latest_per_key(changes, keys=(KEY_COLUMN, *SOURCE), order=[*within, *arrival])
+    return live_rows(latest_per_key(last_of_source, order=arrival))
 
 
 def latest_per_key(changes: DataFrame, keys=(KEY_COLUMN,), order=None) -> DataFrame:

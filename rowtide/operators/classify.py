@@ -114,9 +114,10 @@ def dedupe_messages(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
     Copies that share these three are whole-row repeats of one landing, so
-    any copy will do. Partial aggregation runs before the shuffle.
+    any copy will do. In a batch they are equal in every column derived from them,
+    and distinct rows need no sort; a stream keeps only their ids as state.
     """
-    return df.dropDuplicates(list(MESSAGE_ID))
+    return df.dropDuplicates(list(MESSAGE_ID)) if df.isStreaming else df.distinct()
 
 
 def audit_changes(messages: DataFrame) -> DataFrame:
@@ -188,18 +189,17 @@ def raise_on_invalid(classified: DataFrame, what: str = "batch") -> None:
         )
 
 
-def require_key(audit: DataFrame) -> DataFrame:
+def require_key(classified: DataFrame) -> DataFrame:
     """Records with a known event type but no row key; they fail the job."""
-    return audit.filter(F.col("outcome") == INVALID_KEY).select(*MESSAGE_ID, "event_type")
+    return dedupe_messages(classified.filter(F.col("outcome") == INVALID_KEY).select(*MESSAGE_ID, "event_type"))
 
 
-def route_changes(audit: DataFrame) -> DataFrame:
+def route_changes(classified: DataFrame) -> DataFrame:
     """Table action of each applied record: insert, update or delete."""
     action = (
         F.when(F.col("outcome") == INSERTED, F.lit("insert"))
         .when(F.col("outcome") == UPDATED, F.lit("update"))
         .when(F.col("outcome") == DELETED, F.lit("delete"))
     )
-    return audit.filter(F.col("outcome").isin(*APPLIED)).select(
-        *MESSAGE_ID, KEY_COLUMN, action.alias("action")
-    )
+    applied = classified.filter(F.col("outcome").isin(*APPLIED))
+    return dedupe_messages(applied.select(*MESSAGE_ID, KEY_COLUMN, action.alias("action")))

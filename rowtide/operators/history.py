@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.records import DELETE, INSERT, KEY_COLUMN, ROW_COLUMNS, UPDATE_AFTER
+from rowtide.functions.records import DELETE, INSERT, KEY_COLUMN, ROW_COLUMNS, UPDATE_AFTER, utc_day
 from rowtide.operators.apply import latest_per_key
 from rowtide.operators.classify import MESSAGE_TS, dedupe_messages
 from rowtide.operators.ordered import min_over_higher, with_neighbours
@@ -120,7 +120,7 @@ def key_change_pairs(classified: DataFrame) -> DataFrame:
     """Updates whose before- and after-image carry different keys."""
     before = classified.filter(F.col("outcome") == "ignored").select(
         "sequence",
-        (F.col("event_number") + 1).alias("event_number"),
+        (F.col("event_number").cast("long") + 1).alias("event_number"),
         F.col(KEY_COLUMN).alias("old_contract_id"),
     )
     after = classified.filter(F.col("outcome") == "updated").select(
@@ -175,7 +175,7 @@ def rename_chains(spark: SparkSession, pairs: DataFrame) -> DataFrame:
         F.array(F.col("_from")).alias("visited"),
     ).checkpoint()
     state_cols = ["start_id", "current", "last_sequence", "hops", "visited"]
-    finished = []
+    finished = [frontier.limit(0)]
     while not frontier.isEmpty():
         usable = frontier.join(edges, frontier["current"] == edges["_from"], "inner").filter(
             F.col("last_sequence").isNull() | (F.col("_seq") > F.col("last_sequence"))
@@ -228,7 +228,7 @@ def live_count_daily(applied: DataFrame, messages: DataFrame) -> DataFrame:
         F.col("offset"),
         (F.col("event_type") != DELETE).alias("live"),
     )
-    per_day = applied.groupBy(KEY_COLUMN, F.to_date(F.col(MESSAGE_TS)).alias("day")).agg(
+    per_day = applied.groupBy(KEY_COLUMN, utc_day(F.col(MESSAGE_TS)).alias("day")).agg(
         F.max(best).alias("_best")
     )
     w = Window.partitionBy(KEY_COLUMN).orderBy("day")
@@ -244,7 +244,7 @@ def live_count_daily(applied: DataFrame, messages: DataFrame) -> DataFrame:
     )
     per_day_delta = delta.groupBy("day").agg(F.sum("_delta").alias("_delta"))
     bounds = messages.agg(
-        F.to_date(F.min("timestamp")).alias("_lo"), F.to_date(F.max("timestamp")).alias("_hi")
+        utc_day(F.min("timestamp")).alias("_lo"), utc_day(F.max("timestamp")).alias("_hi")
     )
     days = bounds.select(F.explode(F.sequence("_lo", "_hi")).alias("day"))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
@@ -252,3 +252,34 @@ def live_count_daily(applied: DataFrame, messages: DataFrame) -> DataFrame:
         days.join(per_day_delta, on="day", how="left")
         .select("day", F.sum(F.coalesce(F.col("_delta"), F.lit(0))).over(running).cast("bigint").alias("live_contracts"))
     )
+
+
+def field_changes(classified: DataFrame) -> DataFrame:
+    """One row per update and row column that it changed, with old and new value.
+
+    An update is an after-image and the before-image of the same key and sequence with the
+    event number one lower; of copies the last to arrive counts.
+    """
+    images = classified.filter(
+        F.col("outcome").isin("ignored", "updated") & F.col("sequence").isNotNull() & F.col("event_number").isNotNull()
+    )
+    images = latest_per_key(images, keys=(KEY_COLUMN, *ORDER, "event_type"), order=_arrival_desc())
+    row = F.struct(*ROW_COLUMNS)
+    number = F.col("event_number").cast("long")
+    before = images.filter("outcome = 'ignored'").select(KEY_COLUMN, "sequence", (number + 1).alias("_n"), row.alias("_old"))
+    after = images.filter("outcome = 'updated'").select(
+        KEY_COLUMN, "sequence", "event_number", number.alias("_n"), row.alias("_new")
+    )
+    columns = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"), F.col(f"_old.{c}").alias("old_value"), F.col(f"_new.{c}").alias("new_value")
+            )
+            for c in ROW_COLUMNS
+        ]
+    )
+    return (
+        after.join(before, [KEY_COLUMN, "sequence", "_n"])
+        .select(KEY_COLUMN, *ORDER, F.inline(columns))
+        .filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    )

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rowtide.functions.records import KEY_COLUMN
+from rowtide.functions.records import KEY_COLUMN, is_single_value, utc_day, utc_hour
 from rowtide.operators.classify import MESSAGE_TS, dedupe_messages
 from rowtide.sources.changelog import MESSAGE_ID
 
@@ -29,11 +28,23 @@ def latest_commits(offsets: DataFrame) -> DataFrame:
 def resume_points(offsets: DataFrame, group: str) -> DataFrame:
     """Where a restarted consumer of `group` resumes, per topic partition.
 
-    One row per partition the group ever committed: bounded by the topics'
-    partition count, so it is safe to broadcast into joins with the feed.
+    One row per partition the group ever committed.
     """
     commits = latest_commits(offsets.filter(F.col("group_id") == group))
-    return F.broadcast(commits.select(*PARTITION, F.col("committed_offset").alias("resume_offset")))
+    return commits.select(*PARTITION, F.col("committed_offset").alias("resume_offset"))
+
+
+def processed(points: DataFrame) -> Column:
+    """Condition that a message lies below its partition's resume point.
+
+    Made of plain comparisons with one entry per topic partition, so the scan
+    itself can skip files and row groups on either side.
+    """
+    done = F.lit(False)
+    for row in points.collect():
+        here = (F.col("topic") == row["topic"]) & (F.col("partition") == row["partition"])
+        done = done | (here & (F.col("offset") < row["resume_offset"]))
+    return done
 
 
 def kafka_starting_offsets(points: DataFrame) -> str:
@@ -56,12 +67,6 @@ def at_or_after(messages: DataFrame, points: DataFrame) -> DataFrame:
     return joined.filter(keep).drop("resume_offset")
 
 
-def before(messages: DataFrame, points: DataFrame) -> DataFrame:
-    """Messages below their partition's resume point (already applied)."""
-    joined = messages.join(points, on=list(PARTITION), how="inner")
-    return joined.filter(F.col("offset") < F.col("resume_offset")).drop("resume_offset")
-
-
 def pending_messages(messages: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
     distinct = dedupe_messages(messages.select(*MESSAGE_ID, "timestamp"))
     return at_or_after(distinct, resume_points(offsets, group))
@@ -72,9 +77,8 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     commits = latest_commits(offsets)
     present = messages.select(*MESSAGE_ID).distinct()
     ends = present.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("end_offset"))
-    # One row per (group, partition): bounded by groups x partitions.
     backlog = (
-        present.join(F.broadcast(commits), on=list(PARTITION), how="inner")
+        present.join(commits, on=list(PARTITION), how="inner")
         .filter(F.col("offset") >= F.col("committed_offset"))
         .groupBy("group_id", *PARTITION)
         .agg(F.count(F.lit(1)).alias("lag"))
@@ -129,7 +133,7 @@ def delivery_lag(accepted: DataFrame) -> DataFrame:
 
 
 def lag_hourly(lags: DataFrame) -> DataFrame:
-    return lags.groupBy(F.date_trunc("hour", F.col(MESSAGE_TS)).alias("hour")).agg(
+    return lags.groupBy(utc_hour(F.col(MESSAGE_TS)).alias("hour")).agg(
         F.count(F.lit(1)).alias("changes"),
         F.avg("lag").alias("mean_lag_seconds"),
         F.max("lag").alias("max_lag_seconds"),
@@ -140,7 +144,7 @@ def lag_percentiles_daily(lags: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median and tail lag per UTC day, from mergeable quantile sketches."""
     q = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
     return (
-        lags.groupBy(F.to_date(F.col(MESSAGE_TS)).alias("day"))
+        lags.groupBy(utc_day(F.col(MESSAGE_TS)).alias("day"))
         .agg(F.count(F.lit(1)).alias("changes"), q.alias("_q"))
         .select(
             "day",
@@ -157,7 +161,7 @@ def distinct_contracts_daily(accepted: DataFrame, rsd: float = 0.01) -> DataFram
 
     Landed repeats share their day and key, so they need no removal first.
     """
-    return accepted.groupBy(F.to_date(F.col(MESSAGE_TS)).alias("day")).agg(
+    return accepted.groupBy(utc_day(F.col(MESSAGE_TS)).alias("day")).agg(
         F.approx_count_distinct(KEY_COLUMN, rsd).cast("bigint").alias("contracts")
     )
 
@@ -250,31 +254,20 @@ def contract_change_summary(applied: DataFrame) -> DataFrame:
     )
 
 
-_ANNOUNCEMENT_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "fields",
-            T.ArrayType(
-                T.StructType(
-                    [T.StructField("name", T.StringType()), T.StructField("type", T.StringType())]
-                )
-            ),
-        )
-    ]
-)
-
-
 def announced_fields(schema_messages: DataFrame) -> DataFrame:
     """(field name, type) pairs listed by schema announcements, with how many list each.
 
     A type that is not a plain string (a union or nested record) is kept as
-    its compact JSON text.
+    its compact JSON text. Text after the announcement makes it no announcement;
+    an element that is no object is passed over.
     """
-    parsed = F.from_json(F.col("value"), _ANNOUNCEMENT_SCHEMA, {"allowSingleQuotes": "false"})
-    distinct = dedupe_messages(schema_messages.select(*MESSAGE_ID, "value"))
-    fields = distinct.select(*MESSAGE_ID, F.explode(parsed["fields"]).alias("f"))
+    strict = {"allowSingleQuotes": "false"}
+    distinct = dedupe_messages(schema_messages.filter(is_single_value(F.col("value"))).select(*MESSAGE_ID, "value"))
+    listed = F.from_json("value", "fields array<string>", strict)["fields"]
+    fields = distinct.select(*MESSAGE_ID, F.explode(listed).alias("_text")).filter(F.col("_text").startswith("{"))
+    field = F.from_json("_text", "name string, type string", strict)
     pairs = fields.select(
-        *MESSAGE_ID, F.col("f.name").alias("field_name"), F.col("f.type").alias("field_type")
+        *MESSAGE_ID, field["name"].alias("field_name"), field["type"].alias("field_type")
     ).dropDuplicates()
     return pairs.groupBy("field_name", "field_type").agg(F.count(F.lit(1)).alias("announcements"))
 
@@ -282,7 +275,7 @@ def announced_fields(schema_messages: DataFrame) -> DataFrame:
 def quarantine_summary(invalid: DataFrame) -> DataFrame:
     """Invalid messages per outcome, topic and UTC day of the broker time."""
     return invalid.groupBy(
-        "outcome", "topic", F.to_date(F.col("timestamp")).alias("day")
+        "outcome", "topic", utc_day(F.col("timestamp")).alias("day")
     ).agg(F.count(F.lit(1)).alias("messages"))
 
 

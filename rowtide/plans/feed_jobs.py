@@ -62,12 +62,12 @@ def audit_outcome_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def require_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages with a known event type but no row key; the replicator fails on them."""
-    return K.require_key(audit_rows(spark, data_dir))
+    return K.require_key(C.classified(spark, data_dir, keep=(), row=False))
 
 
 def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table action (insert, update, delete) of every applied message."""
-    return K.route_changes(audit_rows(spark, data_dir))
+    return K.route_changes(C.classified(spark, data_dir, keep=(), row=False))
 
 
 def fail_on_invalid(spark: SparkSession, data_dir: str) -> DataFrame:

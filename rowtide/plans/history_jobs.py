@@ -50,3 +50,8 @@ def key_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_count_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many contracts the replica held at the end of each UTC day of the feed, days without messages included."""
     return H.live_count_daily(_applied(spark, data_dir), C.messages(spark, data_dir))
+
+
+def field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which row columns each update changed, with old and new value: a contract's audit trail."""
+    return H.field_changes(C.classified(spark, data_dir))

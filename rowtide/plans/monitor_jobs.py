@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rowtide.functions import embedded as J
 from rowtide.operators import monitoring as M
-from rowtide.functions.records import KEY_COLUMN
-from rowtide.operators.classify import ACCEPTED, APPLIED, INSERTED, INVALID, SKIPPED_SCHEMA, dedupe_messages
+from rowtide.functions.records import KEY_COLUMN, is_schema_announcement
+from rowtide.operators.classify import ACCEPTED, APPLIED, INSERTED, INVALID, dedupe_messages
 from rowtide.plans import common as C
 
 
@@ -72,8 +72,7 @@ def contract_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def announced_schema_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields and types the feed's schema announcements list, with how many announcements list each; watches for schema changes."""
-    schema_msgs = C.classified(spark, data_dir, keep=("value",), row=False).filter(F.col("outcome") == SKIPPED_SCHEMA)
-    return M.announced_fields(schema_msgs)
+    return M.announced_fields(C.messages(spark, data_dir).filter(is_schema_announcement(F.col("value"))))
 
 
 def contract_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +87,6 @@ def contract_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_operation_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per operation permission embedded in each live contract's ContractOperations document."""
-    # A repeated operation name keeps its last value, as JSON readers do.
-    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     return J.unnest_operations(C.live_columns(spark, data_dir, "ContractOperations"))
 
 
@@ -102,11 +99,9 @@ def contracts_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_embedded_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live contracts whose embedded JSON columns are present but not of the expected shape."""
-    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     return J.malformed(C.live_columns(spark, data_dir, *J.EMBEDDED))
 
 
-
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid messages per outcome, topic and day, to triage the quarantine."""
     invalid = C.classified(spark, data_dir, keep=("timestamp",), row=False).filter(F.col("outcome").isin(*INVALID))

@@ -26,6 +26,8 @@ AS_OF_SEQUENCE = 704800000
 NET_CHANGES_FROM = 400000000
 NET_CHANGES_TO = 704800000
 TOMBSTONE_HORIZON = 704800000
+# Broker time of the wall-clock view, in epoch seconds: 2026-09-15 15:30 UTC.
+AS_OF_TIME = 1789486200
 
 
 def backfill_replica(spark: SparkSession, messages: DataFrame, root: str, table: DataFrame | None = None) -> DataFrame:
@@ -76,12 +78,10 @@ def onto_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Persist the replica as a committed version, write it again as a retry
-    would, and read back what readers see."""
+    """Persist the replica as a committed version and read back what readers see."""
     root = new_run_dir(spark, "write_replica")
     state = A.applied_state(C.classified(spark, data_dir))
     store.commit_base(spark, root, 0, state)
-    store.commit_base(spark, root, 0, state)
     return store.read_replica(spark, root)
 
 
@@ -162,8 +162,8 @@ def reconcile_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def replicate_multi_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replica for keys written from several domains or servers.
 
-    Transaction numbers are only comparable within one source, so the winner
-    per key is the latest change time, then the source's own order.
+    Each source's own transaction numbers pick its last change per key; between
+    sources the later arrival wins.
     """
     return A.materialize_multi_source(C.classified(spark, data_dir))
 
@@ -179,3 +179,9 @@ def key_spelling_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sent IDs absent from the replica that match a live key up to case and spaces."""
     return R.near_misses(C.sent(spark, data_dir), A.live_keys(C.compacted_keys(spark, data_dir)))
+
+
+def replica_as_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replica as it stood at a moment of broker time: only messages appended before it count."""
+    earlier = C.messages(spark, data_dir).filter(F.col("timestamp") < F.timestamp_seconds(F.lit(AS_OF_TIME)))
+    return A.materialize(A.applied_state(classify_messages(earlier, keep=("timestamp",))))

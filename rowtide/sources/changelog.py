@@ -26,6 +26,8 @@ MESSAGE_SCHEMA = T.StructType(
 
 MESSAGE_ID = ("topic", "partition", "offset")
 
+MAX_FILES_PER_TRIGGER = 64
+
 OFFSETS_SCHEMA = T.StructType(
     [
         T.StructField("commit_id", T.LongType()),
@@ -56,37 +58,44 @@ def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, in whatever file system holds it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(target).isDirectory()
+
+
 def read_changelog_stream(
-    spark: SparkSession,
-    folder: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, path: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
-    """The same messages as a stream from a folder of parquet files.
+    """The same messages as a stream from a table, which is a folder of parquet files or one file.
 
-    `file_glob` limits the stream to matching file names in the folder.
+    A stream can only watch a folder, so a single file is read through the
+    folder that holds it. Each micro-batch takes a bounded number of files.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def read_changelog_text(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """Messages written one payload per line (as published to a folder).
 
     Text files carry no topic coordinates, so the file name stands in for the
-    topic, partition 0, and the line's position in its file for the offset.
+    topic, partition 0, and the line's position in its file for the offset. A
+    stream cannot number lines; there the hash of the line is its offset, so that
+    equal lines of a file count as copies of one message.
     """
     reader = spark.readStream if stream else spark.read
     lines = reader.format("text").load(path)
-    file_col = F.input_file_name()
+    file_col = F.col("_metadata.file_path") if stream else F.input_file_name()
+    offset = F.xxhash64("value").bitwiseAND(F.lit((1 << 63) - 1)) if stream else F.monotonically_increasing_id()
     return lines.select(
         file_col.alias("topic"),
         F.lit(0).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        offset.alias("offset"),
         F.lit(None).cast("string").alias("key"),
         F.col("value"),
         F.current_timestamp().alias("timestamp"),

@@ -5,13 +5,14 @@ it succeeds, a one-row marker under `<root>/_commits/<kind>/` makes it
 visible (optionally in a named segment of that kind, so readers can list just
 the markers they need). A
 write that is retried (same version, e.g. a replayed micro-batch) gets a new
-attempt folder, and readers use one committed attempt per version, so a
+attempt folder, and readers use the newest committed attempt per version, so a
 retry replaces its own earlier output and a crash mid-write leaves nothing
 visible. Nothing is ever rewritten in place or deleted.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,8 @@ MARKER_SCHEMA = T.StructType(
 
 
 def _attempt() -> str:
-    return uuid.uuid4().hex[:12]
+    """A name for this attempt; later attempts sort after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
 def _marker_dir(root: str, kind: str, segment: str | None) -> str:
@@ -58,6 +60,7 @@ def write_version(
 
 
 SPLIT = "_output"
+ATTEMPT = "_attempt"
 
 
 def write_split_version(spark: SparkSession, df: DataFrame, targets: dict, version: int, folder: str) -> dict:
@@ -70,7 +73,7 @@ def write_split_version(spark: SparkSession, df: DataFrame, targets: dict, versi
     back empty.
     """
     attempt = _attempt()
-    base = f"{folder}/{version:015d}-{attempt}"
+    base = f"{folder}/{ATTEMPT}={version:015d}-{attempt}"
     df.write.mode("errorifexists").partitionBy(SPLIT).parquet(base)
     paths = {}
     for name, target in targets.items():
@@ -89,11 +92,14 @@ def read_paths(spark: SparkSession, paths: list, schema: T.StructType) -> DataFr
     frames = []
     if plain:
         frames.append(spark.read.schema(schema).parquet(*plain))
-    with_split = T.StructType(schema.fields + [T.StructField(SPLIT, T.StringType())])
-    for parent, name in parts:
-        frames.append(
-            spark.read.schema(with_split).parquet(parent).filter(F.col(SPLIT) == name).drop(SPLIT)
-        )
+    with_split = T.StructType(
+        schema.fields + [T.StructField(ATTEMPT, T.StringType()), T.StructField(SPLIT, T.StringType())]
+    )
+    # Folders side by side are partitions of one table, so one scan reads them all.
+    for root, name in sorted({(parent.rpartition("/")[0], name) for parent, name in parts}):
+        folders = [parent for parent, part in parts if (parent.rpartition("/")[0], part) == (root, name)]
+        split = spark.read.schema(with_split).option("basePath", root).parquet(*folders)
+        frames.append(split.filter(F.col(SPLIT) == name).drop(ATTEMPT, SPLIT))
     if not frames:
         return spark.createDataFrame([], schema)
     out = frames[0]
@@ -117,7 +123,7 @@ def _markers(spark: SparkSession, folder: str) -> list:
 
 
 def committed(spark: SparkSession, root: str, kinds, segment: str | None = None) -> list:
-    """Committed markers of `kinds` (in `segment`, if given), one attempt per
+    """Committed markers of `kinds` (in `segment`, if given), the newest attempt per
     (kind, version), ordered by version.
 
     Only the marker folders of the asked kinds (and segment) are listed; each
@@ -128,7 +134,7 @@ def committed(spark: SparkSession, root: str, kinds, segment: str | None = None)
         rows.extend(_markers(spark, _marker_dir(root, kind, segment)))
     chosen = {}
     for r in sorted(rows, key=lambda r: (r["kind"], r["version"], r["attempt"])):
-        chosen.setdefault((r["kind"], r["version"]), r)
+        chosen[r["kind"], r["version"]] = r
     return sorted(chosen.values(), key=lambda r: r["version"])
 
 

@@ -146,15 +146,16 @@ def test_matches_sequential_replay_under_any_split(spark, tmp_path_factory, chan
     assert again == expected
 
 
-def test_multi_source_order_uses_change_time_across_servers(spark):
-    # Server 2 restarted its numbering: its later change has a lower sequence.
+def test_sources_are_ordered_by_own_numbers_and_then_by_arrival(spark):
     vals = [
-        record("insert", "K", 900, ts=1000, tags="server1", server_id=1),
-        record("update_after", "K", 5, 2, ts=2000, tags="server2", server_id=2),
-        record("insert", "L", 7, ts=3000, tags="a", server_id=1),
-        record("delete", "L", 3, ts=3000, server_id=2),
+        record("insert", "K", 900, tags="server 1", server_id=1),
+        # Server 2 numbers from 1 again; its later change arrives first.
+        record("update_after", "K", 6, 2, tags="server 2", server_id=2),
+        record("update_after", "K", 5, 2, tags="server 2, older", server_id=2),
+        # A tool's insert without a source and with a record time that ran over.
+        record("insert", "L", 1, ts=2147483647, tags="tool", drop=("domain", "server_id")),
+        record("update_after", "L", 3, ts=1000, tags="real", server_id=1),
     ]
     classified = classify_messages(messages(spark, vals), keep=("timestamp",))
     got = {r["Contract_ID"]: r["Tags"] for r in A.materialize_multi_source(classified).collect()}
-    # Same change time for L: the higher server's transaction order decides.
-    assert got == {"K": "server2"}
+    assert got == {"K": "server 2", "L": "real"}

@@ -31,6 +31,9 @@ CASES = [
     ('"just a string"', "invalid_json"),
     (record("insert", "A", 1) + " trailing words", "invalid_json"),
     (record("insert", "A", 1) + record("insert", "B", 2), "invalid_json"),
+    (record("insert", "A", 1) + "]", "invalid_json"),
+    (record("insert", "A", 1) + "] x", "invalid_json"),
+    (record("insert", "A", 1) + ", 1] x", "invalid_json"),
     (record("insert", "A", 1) + " \n", "inserted"),
     ("{}", "invalid_event_type"),
     (record("truncate", "A", 1), "invalid_event_type"),
@@ -81,12 +84,12 @@ def test_missing_fields_decode_as_null(spark):
     assert rec["domain"] is None and rec["server_id"] is None and rec["Tags"] is None
 
 
-# The four sample records and their expected labels.
+# One record of each kind and its expected labels, made up for the test.
 SAMPLES = [
-    (record("insert", "200000001IPAGO", 45, 1, 1511543507), "45-1-1511543507-insert-200000001IPAGO", "insert-200000001IPAGO", "inserted"),
-    (record("update_before", "224643001IPAGO", 902, 1, 1511782041), "902-1-1511782041-update_before-224643001IPAGO", "update_before-224643001IPAGO", "ignored"),
-    (record("update_after", "2034532001IPAGO", 902, 2, 1511782041), "902-2-1511782041-update_after-2034532001IPAGO", "update_after-2034532001IPAGO", "updated"),
-    (record("delete", "223423401IPAGO", 904, 1, 1511782192), "904-1-1511782192-delete-223423401IPAGO", "delete-223423401IPAGO", "deleted"),
+    (record("insert", "K-insert", 11, 1, 1700000001), "11-1-1700000001-insert-K-insert", "insert-K-insert", "inserted"),
+    (record("update_before", "K-old", 12, 1, 1700000002), "12-1-1700000002-update_before-K-old", "update_before-K-old", "ignored"),
+    (record("update_after", "K-new", 12, 2, 1700000002), "12-2-1700000002-update_after-K-new", "update_after-K-new", "updated"),
+    (record("delete", "K-gone", 13, 1, 1700000003), "13-1-1700000003-delete-K-gone", "delete-K-gone", "deleted"),
 ]
 
 
