@@ -28,6 +28,8 @@ WORD_END = "</w>"
 TAIL = 4
 #: Letters whose lower case depends on their neighbours in Python only.
 UNLIKE_LOWER = "Σİ"
+#: Bytes of text encoded at once: more text shares more words.
+ENCODED_BYTES = 24 << 20
 #: Entries after which a worker's caches start anew; this bounds memory, not what is encoded.
 CACHE_ENTRIES = 1_000_000
 
@@ -45,12 +47,9 @@ class TrieEncoder:
         self.final = {t.removesuffix(WORD_END): i for t, i in usable.items() if t.endswith(WORD_END)}
         self.inner = {t: i for t, i in usable.items() if not t.endswith(WORD_END)}
         self.length = {i: len(t.removesuffix(WORD_END)) for t, i in usable.items()}
-        self.reach: dict[str, int] = {}
-        for token in [*self.inner, *self.final]:
-            if len(token) > TAIL:
-                self.reach[token[-TAIL:]] = max(len(token), self.reach.get(token[-TAIL:], 0))
+        self.longest = longest_by_ending(self.inner), longest_by_ending(self.final)
         self.edges: tuple[dict, dict] = {}, {}
-        self.stays_apart: dict[tuple[int, int], bool] = {}
+        self.stays_apart: dict[int, bool] = {}
 
     def edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The tokens at the left (0) or right (1) edge of a token while it is being merged,
@@ -67,51 +66,64 @@ class TrieEncoder:
 
     def apart(self, a: int, b: int) -> bool:
         """Whether merging in rank order, leftmost first, leaves a and b two tokens when side by side."""
-        known = self.stays_apart.get((a, b))
-        if known is None:
-            left, right, i, j = self.edge(a, 1), self.edge(b, 0), 0, 0
-            while known is None:
-                (x, x_until), (y, y_until) = left[i], right[j]
-                across = self.rank.get((x, y), inf)
-                if across < x_until and across <= y_until and across < inf:
-                    known = False
-                elif x_until == y_until == inf:
-                    known = True
-                elif x_until <= y_until:
-                    i += 1
-                else:
-                    j += 1
-            if len(self.stays_apart) >= CACHE_ENTRIES:
-                self.stays_apart.clear()
-            self.stays_apart[a, b] = known
-        return known
-
-    def last_token(self, word: str, end: int, last: list[int], tokens: dict[str, int]) -> int:
-        longest = self.reach.get(word[end - TAIL : end], TAIL) if end > TAIL else end
-        for start in range(max(0, end - longest), end):
-            token = tokens.get(word[start:end])
-            if token is not None and (start == 0 or self.apart(last[start - 1], token)):
-                return token
-        raise ValueError(f"the vocabulary lacks a character of {word!r}")
+        left, right, i, j = self.edge(a, 1), self.edge(b, 0), 0, 0
+        while True:
+            (x, x_until), (y, y_until) = left[i], right[j]
+            across = self.rank.get((x, y), inf)
+            if across < x_until and across <= y_until and across < inf:
+                return False
+            if x_until == y_until == inf:
+                return True
+            if x_until <= y_until:
+                i += 1
+            else:
+                j += 1
 
     def encode(self, distinct: Iterable[str]) -> dict[str, tuple[int, ...]]:
         """The token ids of every word."""
-        encoded, path, last = {}, "", []
+        if len(self.stays_apart) > CACHE_ENTRIES:
+            self.stays_apart.clear()
+        known, length, encoded, path, last = self.stays_apart, self.length, {}, "", []
         for word in sorted(distinct):  # the order of a depth-first walk
-            shared, most = 0, min(len(path), len(word) - 1)
+            size, shared = len(word), 0
+            most = min(len(path), size) - 1
             while shared < most and path[shared] == word[shared]:
                 shared += 1
             del last[shared:]
-            for end in range(shared + 1, len(word)):
-                last.append(self.last_token(word, end, last, self.inner))
-            path, end = word[:-1], len(word)
-            ids = [self.last_token(word, end, last, self.final)]
-            while end := end - self.length[ids[-1]]:
+            for end in range(shared + 1, size + 1):
+                tokens, longest = (self.inner, self.longest[0]) if end < size else (self.final, self.longest[1])
+                start = max(0, end - longest.get(word[end - TAIL : end], TAIL))
+                while True:
+                    token = tokens.get(word[start:end])
+                    if token is not None:
+                        if start == 0:
+                            break
+                        pair = last[start - 1] << 32 | token
+                        fits = known.get(pair)
+                        if fits is None:
+                            fits = known[pair] = self.apart(last[start - 1], token)
+                        if fits:
+                            break
+                    elif start == end:
+                        raise ValueError(f"the vocabulary lacks a character of {word!r}")
+                    start += 1
+                last.append(token)
+            path, end, ids = word, size, [last[-1]]
+            while end := end - length[ids[-1]]:
                 ids.append(last[end - 1])
             encoded[word] = tuple(ids[::-1])
         return encoded
 
 
+def longest_by_ending(tokens: Iterable[str]) -> dict[str, int]:
+    """The length of the longest token for each ending of TAIL characters; other tokens are no longer than that."""
+    found: dict[str, int] = {}
+    for token in tokens:
+        if len(token) > TAIL:
+            found[token[-TAIL:]] = max(len(token), found.get(token[-TAIL:], 0))
+    return found
+
+
 class ChunkEncoder:
     """Encodes strings without ASCII white space as the tokenizers library does."""
 
@@ -198,7 +210,7 @@ def encode_documents(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = chunk_encoder(spec.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, limit=ENCODED_BYTES):
             split = words(batch.column("text"))
             found = encoder.encode(split.distinct)
             counts = np.fromiter(map(len, found), np.int64, len(found))

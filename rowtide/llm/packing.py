@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.encoding import chunk_encoder, tokenizer_text
+from rowtide.llm.encoding import ENCODED_BYTES, chunk_encoder, tokenizer_text
 from rowtide.llm.tables import saved
 from rowtide.llm.text_batches import gather, slices, words
 
@@ -150,7 +150,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = chunk_encoder(spec.value)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=ENCODED_BYTES):
             split = words(batch.column("text"))
             found = encoder.encode(split.distinct)
             counts = np.fromiter(map(len, found), np.int64, len(found))

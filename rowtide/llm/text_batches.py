@@ -12,14 +12,16 @@ import pyarrow.compute as pc
 SLICE_BYTES = 16 << 20
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about SLICE_BYTES of text, which bounds a task's memory.
+def slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of up to `limit` bytes of text, which bounds a task's memory.
     A longer text gets a slice of its own."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         start = total = 0
         for row, size in enumerate(sizes.tolist()):
-            if total and total + size > SLICE_BYTES:
+            if total and total + size > limit:
                 yield batch.slice(start, row - start)
                 start, total = row, 0
             total += size
