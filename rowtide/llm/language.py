@@ -27,6 +27,8 @@ MAX_GRAMS = 1 << 20
 #: Documents per language whose fit sets the rejection threshold.
 CALIBRATION_DOCS = 500
 UNKNOWN = "und"
+#: Distinct words scored at once, which bounds a task's memory.
+WORDS_AT_ONCE = 50_000
 
 
 def letters_of(distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +96,11 @@ class LanguageModels:
 
     def judge(self, split: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text the best language (-1 if it has no letter), its posterior and its bits per character."""
-        sums = split.sums(self.bits(split.distinct))
+        if not split.distinct:
+            nothing = np.zeros(len(split.bounds) - 1)
+            return nothing.astype(int) - 1, nothing, nothing
+        blocks = range(0, len(split.distinct), WORDS_AT_ONCE)
+        sums = split.sums(np.concatenate([self.bits(split.distinct[b : b + WORDS_AT_ONCE]) for b in blocks]))
         bits, characters = sums[:, :-1], sums[:, -1]
         best = np.where(characters > 0, bits.argmin(axis=1), -1)
         odds = np.exp2(np.maximum(bits.min(axis=1)[:, None] - bits, -1000.0))

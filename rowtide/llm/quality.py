@@ -32,8 +32,8 @@ RULES = {
     "distance_from_usual_word_length": (4.0, 2.5),
 }
 USUAL_WORD_LENGTH = 6.0
-#: First guess: how likely a document without a bad vote is good, and one with a bad vote is bad.
-START_BELIEF = 0.95
+#: First guess of how often a rule's bad votes are right.
+BAD_VOTE_RIGHT = 0.95
 
 
 def replaced(text: Column, characters: str, by: str = "") -> Column:
@@ -123,29 +123,35 @@ def votes() -> dict[str, Column]:
     }
 
 
+def log_odds(chance: float) -> float:
+    chance = min(max(chance, 1e-6), 1 - 1e-6)
+    return math.log(chance / (1 - chance))
+
+
 def fit_rules(patterns: Iterable[tuple[tuple[int, ...], int]], rounds: int = 100) -> tuple[float, list[dict[int, float]]]:
     """Log odds of being good before any vote, and what each vote of each rule adds.
 
     patterns are (votes, documents). The balance of good and bad is that of documents
-    without and with a bad vote, and never in favour of bad. Starts from the guess that a document with a
-    bad vote is bad; then estimates, in turn, how often each rule votes each way
-    on good and on bad documents, and how likely each pattern is good. An
+    without and with a bad vote, and never in favour of bad. Estimates, in turn, how
+    likely each pattern is good and how often each rule's votes are right. A rule's
+    first guess counts as much as its votes: no other rule may see the fault that it looks
+    for, and votes alone could not tell it from a rule that is always wrong. An
     abstention adds nothing.
     """
     patterns = list(patterns)
-    good = [1 - START_BELIEF if -1 in votes else START_BELIEF for votes, _ in patterns]
     total = sum(n for _, n in patterns)
     clean = sum(n for votes, n in patterns if -1 not in votes)
-    prior = max(0.0, math.log((clean + 1) / (total - clean + 1)))
+    share = max(0.5, (clean + 1) / (total + 2))
+    prior, guess = log_odds(share), {-1: 1 - BAD_VOTE_RIGHT, 1: share}
+    good = [guess[-1] if -1 in votes else share for votes, _ in patterns]
     for _ in range(rounds):
-        n_good = sum(g * n for g, (_, n) in zip(good, patterns))
         weights = []
         for rule in range(len(RULES)):
             weight = {0: 0.0}
             for vote in (-1, 1):
-                yes = sum(g * n for g, (v, n) in zip(good, patterns) if v[rule] == vote)
-                no = sum((1 - g) * n for g, (v, n) in zip(good, patterns) if v[rule] == vote)
-                weight[vote] = math.log((yes + 1) / (n_good + 2)) - math.log((no + 1) / (total - n_good + 2))
+                cast = sum(n for v, n in patterns if v[rule] == vote) + 1
+                found = sum(g * n for g, (v, n) in zip(good, patterns) if v[rule] == vote) + guess[vote]
+                weight[vote] = log_odds((found / cast + guess[vote]) / 2) - prior
             weights.append(weight)
         before, good = good, []
         for pattern, _ in patterns:

@@ -39,9 +39,11 @@ class Words:
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Per text the sum over its words of values[code]; values has one row per distinct word."""
-        running = np.zeros((len(self.codes) + 1, *values.shape[1:]))
-        np.cumsum(values[self.codes], axis=0, out=running[1:])
-        return running[self.bounds[1:]] - running[self.bounds[:-1]]
+        columns = []
+        for column in values.reshape(len(values), -1).T:
+            running = np.concatenate(([0.0], np.cumsum(column[self.codes])))
+            columns.append(running[self.bounds[1:]] - running[self.bounds[:-1]])
+        return np.column_stack(columns).reshape(-1, *values.shape[1:])
 
 
 def words(texts: pa.Array) -> Words:
