@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.text_batches import slices
 
-WINDOW = 8
+WINDOW = 16
 GRAM = 4
 TOXIC_BYTES, ORDINARY_BYTES = 4096, 8192
 #: The models learn from at most so many toxic and so many ordinary documents.
 MAX_TOXIC, MAX_ORDINARY = 3000, 6000
 #: A character n-gram is typical if its share among toxic documents is so many times, and so many
 #: standard errors, above that among ordinary ones.
-LIFT, STANDARD_ERRORS = 10, 8
+LIFT, STANDARD_ERRORS = 30, 8
 SAVING = 3
 
 
