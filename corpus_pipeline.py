@@ -42,11 +42,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces secrets in the texts with a mark."""
-    found = scan_secrets(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
-    redacted = found.filter("spans <> ''").select("doc_id", "redacted")
-    text = F.coalesce("redacted", "text")
-    changed = docs.join(redacted, "doc_id", "left").withColumns({"text": text, "n_chars": F.char_length(text).cast("long")})
-    return changed.select(docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    found = scan_secrets(docs.select(others, "text"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken", "others")
+    n_chars = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return found.select("others.*", F.col("redacted").alias("text")).withColumn("n_chars", n_chars).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import base64
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,12 +65,14 @@ def pattern_spans(text: str) -> list[Span]:
 
 def random_spans(text: str, known: list[Span], count_tokens, ratio: float) -> list[Span]:
     """Candidates with fewer characters per token than ratio that overlap no known span."""
-    found = []
+    found, known = [], sorted(known)
+    starts, reach = [start for start, *_ in known], list(accumulate((end for *_, end in known), max))
     for m in CANDIDATE.finditer(text):
         value = m[0]
         if not any(c.isdigit() for c in value) or not any(c.isalpha() for c in value) or KNOWN_FORM.fullmatch(value):
             continue
-        if any(start < m.end() and m.start() < end for start, _, end in known):
+        before = bisect_left(starts, m.end())
+        if before and reach[before - 1] > m.start():
             continue
         if len(value) < ratio * count_tokens(value):
             found.append((m.start(), 3, m.end()))
