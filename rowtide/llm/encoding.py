@@ -29,7 +29,7 @@ TAIL = 4
 #: Letters whose lower case depends on their neighbours in Python only.
 UNLIKE_LOWER = "Σİ"
 #: Bytes of text encoded at once: more text shares more words.
-ENCODED_BYTES = 24 << 20
+ENCODED_BYTES = 12 << 20
 #: Entries after which a worker's caches start anew; this bounds memory, not what is encoded.
 CACHE_ENTRIES = 1_000_000
 

@@ -27,8 +27,9 @@ MAX_GRAMS = 1 << 20
 #: Documents per language whose fit sets the rejection threshold.
 CALIBRATION_DOCS = 500
 UNKNOWN = "und"
-#: Distinct words scored at once, which bounds a task's memory.
+#: Distinct words scored at once, and bytes of text counted at once, which bound a task's memory.
 WORDS_AT_ONCE = 50_000
+COUNTED_BYTES = 4 << 20
 
 
 def letters_of(distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +115,7 @@ def count_grams(labelled: DataFrame) -> DataFrame:
     """lang, c0 .. c3 (code points, the last character first) and n for all n-grams of (text, lang) rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=COUNTED_BYTES):
             split, langs = words(batch.column("text")), np.array(batch.column("lang").to_pylist(), object)
             codes, bounds = letters_of(split.distinct)
             place, characters = letters_before(codes, bounds)
