@@ -66,3 +66,9 @@ def live_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     """Contract_ID and the given row columns of every live replica row."""
     winners = compacted_keys(spark, data_dir, columns)
     return winners.filter(F.col("event_type") != DELETE).select(KEY_COLUMN, *columns)
+
+
+def stored_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that a replicator's micro-batches stored, and the attempts that count."""
+    deltas, commits = (spark.read.parquet(table_path(data_dir, t)) for t in ("replica_deltas", "replica_commits"))
+    return deltas, commits

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from rowtide.functions.records import KEY_COLUMN
 from rowtide.operators import apply as A
 from rowtide.operators import reconcile as R
+from rowtide.operators import stored_versions as stored
 from rowtide.operators.classify import APPLIED, DELETED, INSERTED, UPDATED, classify_messages
 from rowtide.plans import common as C
 from rowtide.session import new_run_dir
 from rowtide.sources import replica as store
-from rowtide.sources.versioned import SPLIT, write_split_version
+from rowtide.sources.versioned import SPLIT, read_latest, write_split_version, write_version
 
 QUARANTINE = "quarantine"
 
@@ -185,3 +186,16 @@ def replica_as_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica as it stood at a moment of broker time: only messages appended before it count."""
     earlier = C.messages(spark, data_dir).filter(F.col("timestamp") < F.timestamp_seconds(F.lit(AS_OF_TIME)))
     return A.materialize(A.applied_state(classify_messages(earlier, keep=("timestamp",))))
+
+
+def compact_replica_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored micro-batch rows folded into a new base, which readers see only once it is complete."""
+    base = stored.compact_rows(*C.stored_rows(spark, data_dir), TOMBSTONE_HORIZON)
+    root = new_run_dir(spark, "compact_replica_store")
+    write_version(spark, root, store.BASE, 0, base)
+    return read_latest(spark, root, store.BASE, base.schema)
+
+
+def replica_size_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live rows and tombstones per committed version, to watch the store grow between compactions."""
+    return stored.size_by_version(*C.stored_rows(spark, data_dir))

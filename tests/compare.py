@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("change_messages", "contract_snapshot", "consumer_offsets", "sent_batches")
+TABLES = ("change_messages", "contract_snapshot", "consumer_offsets", "sent_batches", "replica_deltas", "replica_commits")
 
 
 def duck(data_dir: str):
