@@ -1,29 +1,35 @@
 """Tells a text's language with one character model per language.
 
 Each model is an interpolated Kneser-Ney n-gram model of the characters of words.
-All models share sorted arrays of n-gram hashes, one per order, with a column per
-language. The language with the lowest cross-entropy per character wins; a
+Sorted arrays of n-gram hashes, one per order, hold the values of all languages. The language with the lowest cross-entropy per character wins; a
 text that even that one hardly fits is rejected.
 """
 
 from __future__ import annotations
 
+import atexit
+import functools
+import os
+import shutil
+import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.text_batches import Words, slices, words
+from rowtide.llm.text_batches import Words, gather, slices, words
 
 ORDER = 4
 DISCOUNT = 0.75
 EDGE = 32  # the space before and after a word
-#: The model keeps at most so many n-grams of the highest order, the most frequent ones.
-MAX_GRAMS = 1 << 20
+#: N-grams of the highest order that are turned into a part of the model at once.
+PART_GRAMS = 1 << 20
 #: Documents per language whose fit sets the rejection threshold.
 CALIBRATION_DOCS = 500
 UNKNOWN = "und"
@@ -63,18 +69,72 @@ def hashes(characters: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+@functools.cache
+def cells_of(file: str) -> np.ndarray:
+    """A file that Spark brought to this machine, mapped into memory as 8-byte cells."""
+    return np.memmap(SparkFiles.get(file), np.uint64, "r")
+
+
+@dataclass
+class Values:
+    """Values per n-gram and language, in a file of 8-byte cells from `start` on: the sorted hashes of
+    n-grams, where the entries of each begin, then the language and the value of each entry."""
+
+    file: str
+    start: int
+    n_grams: int
+    n_entries: int
+
+    def of(self, wanted: np.ndarray, n_languages: int, otherwise: float) -> np.ndarray:
+        """A row per wanted hash with a column per language."""
+        out = np.full((len(wanted), n_languages), otherwise)
+        sizes = [self.n_grams, self.n_grams + 1, self.n_entries, self.n_entries]
+        ends = self.start + np.cumsum(sizes)
+        keys, starts, langs, values = (cells_of(self.file)[e - n : e] for e, n in zip(ends, sizes))
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        known = np.flatnonzero(keys[at] == wanted)
+        first = starts[at[known]].astype(np.int64)
+        lengths = starts[at[known] + 1].astype(np.int64) - first
+        entries = gather(first, lengths)
+        out[np.repeat(known, lengths), langs[entries].astype(np.int64)] = values.view(np.float64)[entries]
+        return out
+
+
+def write_values(file: BinaryIO, name: str, keys: np.ndarray, langs: np.ndarray, values: np.ndarray) -> Values:
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    found = Values(name, file.tell() // 8, len(distinct), len(keys))
+    for column in (distinct, np.append(starts, len(keys)), langs[order].astype(np.int64), values[order].astype(np.float64)):
+        column.tofile(file)
+    file.flush()
+    return found
+
+
 @dataclass
 class LanguageModels:
-    """keys[k] are the sorted hashes of the (k + 1)-grams; per language, share[k] is their discounted
-    probability and rest[k] the weight that they leave, as a context, to the next shorter one."""
+    """letters are the discounted probabilities of single characters. Longer n-grams lie in the part that
+    the character before their last one belongs to: parts[p][k] has the discounted probabilities of
+    (k + 2)-grams, and the weights that their contexts leave to the next shorter ones."""
 
     languages: list[str]
-    keys: list[np.ndarray]
-    share: list[np.ndarray]
-    rest: list[np.ndarray]
+    letters: Values
+    parts: list[list[tuple[Values, Values]]]
     floor: np.ndarray
     reject_above: float = np.inf
 
+    def chances(self, characters: list[np.ndarray]) -> np.ndarray:
+        """Per n-gram the probability of its last character in each language."""
+        n = len(self.languages)
+        chance = self.floor + self.letters.of(hashes(characters[:1]), n, 0.0)
+        part_of = characters[1] % np.uint64(len(self.parts))
+        for part, orders in enumerate(self.parts):
+            rows = np.flatnonzero(part_of == part)
+            own = [c[rows] for c in characters]
+            for k, (share, rest) in enumerate(orders if len(rows) else []):
+                left = rest.of(hashes(own[1 : k + 2]), n, 1.0)
+                chance[rows] = chance[rows] * left + share.of(hashes(own[: k + 2]), n, 0.0)
+        return chance
+
     def bits(self, distinct: list[str]) -> np.ndarray:
         """Per word the bits that each language's model needs for it, then its number of characters."""
         codes, bounds = letters_of(distinct)
@@ -82,16 +142,10 @@ class LanguageModels:
         if not len(codes):
             return np.zeros((len(distinct), len(self.languages) + 1))
         place, characters = letters_before(codes, bounds)
-        chance = np.tile(self.floor, (len(codes), 1))
-        for k, keys in enumerate(self.keys):
-            if k:
-                chance[1:] *= left[:-1]  # of the context, which ends one place before
-            wanted = hashes(characters[: k + 1])
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            known = (keys[at] == wanted)[:, None]
-            chance += np.where(known, self.share[k][at], 0.0)
-            left = np.where(known, self.rest[k][at], 1.0)
-        cost = np.where((place > 0)[:, None], -np.log2(np.maximum(chance, 1e-12)), 0.0)
+        real = place > 0
+        _, sample, kind = np.unique(hashes(characters)[real], return_index=True, return_inverse=True)
+        cost = np.zeros((len(codes), len(self.languages)))
+        cost[real] = -np.log2(np.maximum(self.chances([c[real][sample] for c in characters]), 1e-12))[kind]
         total = np.concatenate((np.zeros((1, cost.shape[1])), np.cumsum(cost, axis=0)))
         return np.column_stack((total[bounds[1:]] - total[bounds[:-1]], used))
 
@@ -137,62 +191,73 @@ def count_grams(labelled: DataFrame) -> DataFrame:
     return counted.groupBy("lang", *GRAM).agg(F.sum("n").alias("n"))
 
 
-def build_models(grams: pd.DataFrame) -> LanguageModels:
-    """Interpolated Kneser-Ney models from the columns of count_grams."""
-    languages = sorted(grams["lang"].unique())
-    column = grams["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy()
-    table = grams[GRAM].assign(lang=column, n=grams["n"])
-    keys, share, rest = [], [], []
-    left_over = None
-    for order in range(ORDER, 0, -1):
-        gram, context = GRAM[:order], GRAM[1:order]
-        by_context = table.groupby(["lang", *context])["n"]
-        total = by_context.transform("sum")
-        own = pd.DataFrame({"hash": hashes([table[c].to_numpy(np.uint64) for c in gram]), "lang": table["lang"]})
-        own["share"] = (table["n"] - DISCOUNT).clip(lower=0) / total
-        # A context of this order is an n-gram of the next shorter one, so its weight is stored there.
-        known = np.unique(np.concatenate([own["hash"], left_over["hash"]])) if left_over is not None else np.unique(own["hash"])
-        shares, rests = np.zeros((len(known), len(languages))), np.ones((len(known), len(languages)))
-        shares[np.searchsorted(known, own["hash"]), own["lang"]] = own["share"]
-        if left_over is not None:
-            rests[np.searchsorted(known, left_over["hash"]), left_over["lang"]] = left_over["rest"]
-        keys, share, rest = [known, *keys], [shares, *share], [rests, *rest]
+def write_part(table: pd.DataFrame, file: BinaryIO, name: str) -> list[tuple[Values, Values]]:
+    """Interpolated Kneser-Ney values of the n-grams of one part, from the columns of count_grams with
+    lang as a number; the shortest n-grams come first."""
+    orders = []
+    for order in range(ORDER, 1, -1):
+        by_context = table.groupby(["lang", *GRAM[1:order]])["n"]
+        share = (table["n"] - DISCOUNT).clip(lower=0) / by_context.transform("sum")
         contexts = by_context.agg(["sum", "size"]).reset_index()
-        contexts["rest"] = DISCOUNT * contexts["size"] / contexts["sum"]
-        if order > 1:
-            left_over = contexts.assign(hash=hashes([contexts[c].to_numpy(np.uint64) for c in context]))
-            # Shorter n-grams count the different characters before them, not how often they occur.
-            table = table.groupby(["lang", *GRAM[: order - 1]]).size().rename("n").reset_index()
-    floor = contexts.sort_values("lang")["rest"].to_numpy() / (len(keys[0]) + 1)
-    return LanguageModels(languages, keys, share, rest, floor)
+        rest = DISCOUNT * contexts["size"] / contexts["sum"]
+        written = [
+            write_values(file, name, hashes([t[c].to_numpy(np.uint64) for c in gram]), t["lang"].to_numpy(), v.to_numpy())
+            for t, gram, v in ((table, GRAM[:order], share), (contexts, GRAM[1:order], rest))
+        ]
+        orders.insert(0, tuple(written))
+        # Shorter n-grams count the different characters before them, not how often they occur.
+        table = table.groupby(["lang", *GRAM[: order - 1]]).size().rename("n").reset_index()
+    return orders
+
+
+def build_models(grams: DataFrame) -> LanguageModels | None:
+    """Models of all rows of count_grams, in a file that Spark brings to every executor.
+
+    The driver holds one part of about PART_GRAMS n-grams at a time, and executors map the
+    file instead of loading it, so that the model can grow with the text.
+    """
+    letters = grams.groupBy("lang", "c0").agg(F.count_distinct("c1").alias("n")).toPandas()
+    if letters.empty:
+        return None
+    languages = sorted(letters["lang"].unique())
+    number = {x: i for i, x in enumerate(languages)}
+    letters["lang"] = letters["lang"].map(number)
+    by_lang = letters.groupby("lang")["n"]
+    n_parts = grams.count() // PART_GRAMS + 1
+    folder = tempfile.mkdtemp(prefix="languages-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    name = f"{os.path.basename(folder)}.cells"
+    with open(os.path.join(folder, name), "wb") as file:
+        share = (letters["n"] - DISCOUNT) / by_lang.transform("sum")
+        known = write_values(file, name, hashes([letters["c0"].to_numpy(np.uint64)]), letters["lang"].to_numpy(), share.to_numpy())
+        parts = []
+        for part in range(n_parts):
+            table = grams.filter(F.col("c1") % n_parts == part).toPandas()
+            parts.append(write_part(table.assign(lang=table["lang"].map(number)), file, name) if len(table) else [])
+    grams.sparkSession.sparkContext.addFile(os.path.join(folder, name))
+    floor = (DISCOUNT * by_lang.size() / by_lang.sum()).sort_index().to_numpy() / (known.n_grams + 1)
+    return LanguageModels(languages, known, parts, floor)
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModels | None:
     """Models from all rows of labelled (text, lang), whose lang is not null; None if they hold no letter.
 
-    The n-gram counts cover all rows. The model keeps MAX_GRAMS of them, the most
-    frequent ones, which bounds its size. Up to CALIBRATION_DOCS texts per
+    Every n-gram of every row counts. Up to CALIBRATION_DOCS texts per
     language set reject_above half-way between the bits per character of nearly all
     of them and those of letters drawn at random.
     """
     grams = count_grams(labelled).persist()
-    if (found := grams.count()) > MAX_GRAMS:
-        least = grams.agg(F.percentile_approx("n", 1 - MAX_GRAMS / found, 100_000)).first()[0]
-        kept = grams.filter(F.col("n") > least)
-    else:
-        kept = grams
-    counts = kept.toPandas()
+    models = build_models(grams)
     grams.unpersist()
-    if counts.empty:
+    if models is None:
         return None
-    models = build_models(counts)
     fits = []
     for lang in models.languages:
         texts = labelled.filter(F.col("lang") == lang).select("text").limit(CALIBRATION_DOCS).toPandas()["text"]
         best, _, bits = models.judge(words(pa.array(texts, pa.string())))
         fits += bits[best >= 0].tolist()
     if fits:
-        random_letters = float(np.log2(len(models.keys[0])))
+        random_letters = float(np.log2(models.letters.n_grams))
         models.reject_above = (float(np.quantile(fits, 0.995)) + random_letters) / 2
     return models
 

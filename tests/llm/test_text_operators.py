@@ -12,6 +12,7 @@ from collections import Counter
 
 import pytest
 
+from rowtide.llm import language as L
 from rowtide.llm import near_duplicates as N
 from rowtide.llm.encoding import encode_documents
 from rowtide.llm.language import fit_languages, identify_languages
@@ -164,6 +165,19 @@ def test_languages_of_held_out_texts(spark, table):
     assert [got[i] for i in range(23)] == ["aa"] * 10 + ["bb"] * 10 + ["und"] * 3
 
 
+def test_a_rare_language_keeps_its_model_beside_a_large_one(spark, table, monkeypatch):
+    monkeypatch.setattr(L, "PART_GRAMS", 500)
+    monkeypatch.setattr(L, "MAX_GRAMS", 500, raising=False)
+    rng = random.Random(10)
+    large = ["".join(rng.choices("abcdefghij", k=400)) for _ in range(40)]
+    rare = "ωκεανός ποταμός θάλασσα"  # each n-gram occurs about once
+    known = spark.createDataFrame([(t, "aa") for t in large] + [(rare, "rr")], "text string, lang string")
+    models = fit_languages(known)
+    assert models.languages == ["aa", "rr"]
+    got = {r["doc_id"]: (r["lang_pred"], r["rejected"]) for r in identify_languages(table([rare, large[0]]), models).collect()}
+    assert got == {0: ("rr", False), 1: ("aa", False)}
+
+
 def test_toxicity_of_held_out_texts(spark, table):
     rng = random.Random(9)
     texts, labels = [], []
