@@ -1,9 +1,10 @@
 """Replaces personal data with keyed surrogates of the same type and format, in DataFrame functions only.
 
-Every distinct e-mail address, phone or card number, IP address and titled name
-gets one surrogate for the whole table, so that mentions of one person still match
-and different ones stay different. Surrogates come from a keyed hash. One that
-another entity already has, or that occurs as a real entity, is drawn again.
+Every e-mail address, phone or card number, IP address, and first name and surname
+after a title gets one surrogate for the whole table, however a mention writes it, so
+that mentions of one person still match and different ones stay different. Surrogates
+come from a keyed hash. One that another entity already has, or that occurs as a
+real entity, is drawn again.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SYLLABLES = {
     "latin": ["ba", "de", "fi", "go", "hu", "ka", "le", "mi", "no", "pu", "ra", "se", "ti", "vo", "wa", "ze"],
     "cyrillic": ["ба", "ве", "ги", "до", "жу", "за", "ке", "ли", "мо", "ну", "па", "ре", "си", "то", "фу", "ха"],
 }
+#: Country codes by the number of their digits; all others have three.
+COUNTRY = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]{1,64}@(?:[\p{L}\p{N}-]{1,63}\.)+[\p{L}]{2,24}",
     "ip": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{L}\p{N}]|\.\d)",
@@ -47,9 +50,32 @@ def pick(choices: list[str], digit: Column) -> Column:
     return F.get(F.array(*map(F.lit, choices)), digit % len(choices))
 
 
-def drawn(value: Column, key: str, attempt: int) -> Column:
-    """The surrogate that the key gives to an entity at this attempt."""
-    seed = F.sha2(F.concat_ws("\u0000", F.lit(key), F.lit(str(attempt)), value), 256)
+def number_shape(mention: Column) -> Column:
+    """A number whose zeros that only tell how to dial are letters."""
+    return F.replace(F.regexp_replace(mention, "^00(?=[1-9])", "oo"), F.lit("(0)"), F.lit("(o)"))
+
+
+def identities(mention: Column) -> Column:
+    """What a mention names, in normal form: a letter for the kind, a colon and the value."""
+    digits = F.regexp_replace(number_shape(mention), "[^0-9]", "")
+    number = F.concat(F.when(mention.rlike(r"^(?:\+|00[1-9])"), "n:+").otherwise("n:"), digits)
+    words = F.split(F.lower(mention), " ")
+    male = F.rtrim(F.substring_index(mention, " ", 1), F.lit(".")).isin(TITLES["male"])
+    surname = F.concat(F.lit("s:"), F.element_at(words, -1))
+    first = F.concat(F.when(male, "m:").otherwise("f:"), F.get(words, F.lit(1)))
+    return (
+        F.when(mention.contains("@"), F.array(F.concat(F.lit("e:"), F.lower(mention))))
+        .when(mention.rlike(f"^(?:{PATTERNS['ip']})$"), F.array(F.concat(F.lit("i:"), mention)))
+        .when(mention.rlike("[0-9]"), F.array(number))
+        .when(F.size(words) > 2, F.array(first, surname))
+        .otherwise(F.array(surname))
+    )
+
+
+def drawn(identity: Column, key: str, attempt: int) -> Column:
+    """The surrogate, in normal form, that the key gives to an identity at this attempt."""
+    seed = F.sha2(F.concat_ws("\u0000", F.lit(key), F.lit(str(attempt)), identity), 256)
+    kind, value = F.substring(identity, 1, 2), F.substr(identity, F.lit(3))
 
     def nibble(place: Column | int) -> Column:
         return F.conv(F.substr(seed, F.lit(place) + 1 if isinstance(place, int) else place + 1, F.lit(1)), 16, 10).cast("int")
@@ -57,34 +83,52 @@ def drawn(value: Column, key: str, attempt: int) -> Column:
     def byte(place: int) -> Column:
         return (nibble(place) * 16 + nibble(place + 1)).cast("string")
 
-    # Digits change, all else stays; the first digit stays too, as it tells the country or issuer.
-    characters = F.split(value, "")
-    digits = F.array_join(
-        F.transform(
-            characters,
-            lambda c, i: F.when(c.rlike("[0-9]") & (i > F.instr(value, "+")), ((nibble(i % 64) + nibble((i + 31) % 64)) % 10).cast("string")).otherwise(c),
-        ),
-        "",
-    )
+    # The country code stays, or else the first digit, which tells the issuer of a card.
+    start = F.regexp_extract(value, rf"^(?:\+(?:{COUNTRY})|\d)", 0)
+    places = F.sequence(F.lit(1), F.length(value) - F.length(start))
+    digits = F.transform(places, lambda i: ((nibble(i % 64) + nibble((i + 31) % 64)) % 10).cast("string"))
+    number = F.concat(start, F.array_join(digits, ""))
     letters = F.translate(F.substr(seed, F.lit(1), F.lit(12)), "0123456789", "ghijklmnop")
     email = F.concat(letters, F.lit("@"), F.translate(F.substr(seed, F.lit(20), F.lit(6)), "0123456789", "ghijklmnop"), F.lit(".example.org"))
     address = F.concat_ws(".", *[byte(p) for p in (0, 2, 4, 6)])
 
-    title = F.regexp_extract(value, r"^\S+", 0)
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    male = F.rtrim(title, F.lit(".")).isin(TITLES["male"])
     first, last = F.lit(None).cast("string"), F.lit(None).cast("string")
     for name in SYLLABLES:
-        chosen = F.when(male, pick(FIRST_NAMES["male", name], nibble(0))).otherwise(pick(FIRST_NAMES["female", name], nibble(0)))
-        coined = F.initcap(F.concat(*[pick(SYLLABLES[name], nibble(p)) for p in (1, 2, 3, 4)]))
-        first, last = F.when(script == name, chosen).otherwise(first), F.when(script == name, coined).otherwise(last)
-    full = F.size(F.split(value, " ")) > 2
-    person = F.concat_ws(" ", title, F.when(full, first), last)
+        chosen = F.when(kind == "m:", pick(FIRST_NAMES["male", name], nibble(0))).otherwise(pick(FIRST_NAMES["female", name], nibble(0)))
+        coined = [pick(SYLLABLES[name], nibble(p % 64)) for p in range(1, 5)]
+        given = F.concat(F.lower(chosen), *(coined[: 2 * attempt]))
+        first, last = F.when(script == name, given).otherwise(first), F.when(script == name, F.concat(*coined)).otherwise(last)
+    return F.concat(
+        kind, F.when(kind == "e:", email).when(kind == "i:", address).when(kind == "n:", number).when(kind == "s:", last).otherwise(first)
+    )
+
+
+def written_as(mention: Column, found: Column) -> Column:
+    """The surrogates found for a mention's identities, in the mention's own format."""
+    value = F.substr(F.get(found, F.lit(0)), F.lit(3))
+    digits, shape = F.replace(value, F.lit("+"), F.lit("")), number_shape(mention)
+    n_digits = F.length(F.regexp_replace(shape, "[^0-9]", ""))
+    placed = F.transform(
+        F.split(shape, ""),
+        lambda c, i: F.when(
+            c.rlike("[0-9]"), F.substr(digits, F.length(F.regexp_replace(F.substr(shape, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))
+        ).otherwise(F.translate(c, "o", "0")),
+    )
+    number = F.concat(F.array_join(placed, ""), F.substr(digits, n_digits + 1))
+    words = F.split(mention, " ")
+    names = F.transform(
+        found,
+        lambda name, i: F.when(F.get(words, i + 1) == F.upper(F.get(words, i + 1)), F.upper(F.substr(name, F.lit(3)))).otherwise(
+            F.initcap(F.substr(name, F.lit(3)))
+        ),
+    )
+    kind = F.substring(F.get(found, F.lit(0)), 1, 2)
     return (
-        F.when(value.contains("@"), email)
-        .when(value.rlike(f"^(?:{PATTERNS['ip']})$"), address)
-        .when(value.rlike("[0-9]"), digits)
-        .otherwise(person)
+        F.when(kind == "e:", F.when(mention == F.upper(mention), F.upper(value)).otherwise(value))
+        .when(kind == "i:", value)
+        .when(kind == "n:", number)
+        .otherwise(F.concat_ws(" ", F.get(words, F.lit(0)), F.array_join(names, " ")))
     )
 
 
@@ -104,6 +148,15 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     return settled
 
 
+def surrogates_of_mentions(mentions: DataFrame, key: str) -> DataFrame:
+    """entity and surrogate for distinct mentions (entity), each in its own format."""
+    named = saved(mentions.select("entity", F.posexplode(identities(F.col("entity"))).alias("place", "identity")), "surrogates-identities")
+    known = surrogates(saved(named.select(F.col("identity").alias("entity")).distinct(), "surrogates-distinct"), key)
+    found = named.join(known.withColumnRenamed("entity", "identity"), "identity").groupBy("entity")
+    ordered = found.agg(F.sort_array(F.collect_list(F.struct("place", "surrogate")))["surrogate"].alias("found"))
+    return ordered.select("entity", written_as(F.col("entity"), F.col("found")).alias("surrogate"))
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_column: str = "doc_id") -> DataFrame:
     """One row per row of docs: id, text with surrogates, and n_entities replaced.
 
@@ -122,7 +175,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_column: str = "doc_id")
         "surrogates-entities",
     )
     mentions = found.select("text_key", F.explode("entities").alias("entity"))
-    known = surrogates(saved(mentions.select("entity").distinct(), "surrogates-distinct"), key)
+    known = surrogates_of_mentions(mentions.select("entity").distinct(), key)
     by_text = saved(
         mentions.distinct()
         .join(known, "entity")

@@ -204,6 +204,19 @@ def test_surrogates_are_distinct_consistent_and_of_the_same_form(table):
     assert not any(m in (t or "") for m in mails for t in rows.values())
 
 
+def replaced_texts(table, texts):
+    return [r["text"] for r in replace_personal_data(table(texts), "key").orderBy("doc_id").collect()]
+
+
+def test_mentions_of_one_entity_match_in_any_format(table):
+    names = replaced_texts(table, ["Mr John Smith", "Mr Smith", "Mr. Smith", "Mrs SMITH", "Mr Jack Smith"])
+    assert len({n.split()[-1].lower() for n in names}) == 1 and "smith" not in names[0].lower()
+    assert [n.split()[0] for n in names] == ["Mr", "Mr", "Mr.", "Mrs", "Mr"] and names[3].split()[1].isupper()
+    assert names[0] != names[4]
+    a, b, c, d = replaced_texts(table, ["212 555-0142", "212-555-0142", "Jan@mail.example.com", "jan@MAIL.example.com"])
+    assert a.replace(" ", "-") == b and a[3] == " " and a != "212 555-0142" and c == d
+
+
 def test_empty_tables(spark, table):
     docs = table(["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
