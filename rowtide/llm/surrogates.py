@@ -4,7 +4,7 @@ Every e-mail address, phone or card number, IP address, and first name and surna
 after a title gets one surrogate for the whole table, however a mention writes it, so
 that mentions of one person still match and different ones stay different. Surrogates
 come from a keyed hash. One that another entity already has, or that occurs as a
-real entity, is drawn again.
+real entity, is drawn again from a larger space.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ ENTITY = "|".join(PATTERNS.values())
 #: Texts without any of these hold no entity.
 HINT = r"@|\d\.\d|\d{4}|(?:" + "|".join(t for ts in TITLES.values() for t in ts) + r")\.? \p{Lu}"
 BROADCAST_ROWS = 500_000
+#: Attempts after which numbers get more digits and IP addresses the longer format.
+SAME_LENGTH_ATTEMPTS = 8
 
 
 def pick(choices: list[str], digit: Column) -> Column:
@@ -76,6 +78,7 @@ def drawn(identity: Column, key: str, attempt: int) -> Column:
     """The surrogate, in normal form, that the key gives to an identity at this attempt."""
     seed = F.sha2(F.concat_ws("\u0000", F.lit(key), F.lit(str(attempt)), identity), 256)
     kind, value = F.substring(identity, 1, 2), F.substr(identity, F.lit(3))
+    longer = max(0, attempt - SAME_LENGTH_ATTEMPTS)
 
     def nibble(place: Column | int) -> Column:
         return F.conv(F.substr(seed, F.lit(place) + 1 if isinstance(place, int) else place + 1, F.lit(1)), 16, 10).cast("int")
@@ -85,18 +88,21 @@ def drawn(identity: Column, key: str, attempt: int) -> Column:
 
     # The country code stays, or else the first digit, which tells the issuer of a card.
     start = F.regexp_extract(value, rf"^(?:\+(?:{COUNTRY})|\d)", 0)
-    places = F.sequence(F.lit(1), F.length(value) - F.length(start))
+    places = F.sequence(F.lit(1), F.length(value) - F.length(start) + longer)
     digits = F.transform(places, lambda i: ((nibble(i % 64) + nibble((i + 31) % 64)) % 10).cast("string"))
     number = F.concat(start, F.array_join(digits, ""))
     letters = F.translate(F.substr(seed, F.lit(1), F.lit(12)), "0123456789", "ghijklmnop")
     email = F.concat(letters, F.lit("@"), F.translate(F.substr(seed, F.lit(20), F.lit(6)), "0123456789", "ghijklmnop"), F.lit(".example.org"))
     address = F.concat_ws(".", *[byte(p) for p in (0, 2, 4, 6)])
+    if longer:
+        address = F.concat(F.lit("2001:db8"), *[F.concat(F.lit(":"), F.substring(seed, p, 4)) for p in range(1, 25, 4)])
 
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     first, last = F.lit(None).cast("string"), F.lit(None).cast("string")
     for name in SYLLABLES:
         chosen = F.when(kind == "m:", pick(FIRST_NAMES["male", name], nibble(0))).otherwise(pick(FIRST_NAMES["female", name], nibble(0)))
-        coined = [pick(SYLLABLES[name], nibble(p % 64)) for p in range(1, 5)]
+        # Each attempt adds a syllable, so that there are names for any number of people.
+        coined = [pick(SYLLABLES[name], nibble(p % 64)) for p in range(1, 5 + attempt)]
         given = F.concat(F.lower(chosen), *(coined[: 2 * attempt]))
         first, last = F.when(script == name, given).otherwise(first), F.when(script == name, F.concat(*coined)).otherwise(last)
     return F.concat(

@@ -14,6 +14,7 @@ import pytest
 
 from rowtide.llm import language as L
 from rowtide.llm import near_duplicates as N
+from rowtide.llm import surrogates as S
 from rowtide.llm.encoding import encode_documents
 from rowtide.llm.language import fit_languages, identify_languages
 from rowtide.llm.packing import pack_documents
@@ -217,6 +218,24 @@ def test_mentions_of_one_entity_match_in_any_format(table):
     assert a.replace(" ", "-") == b and a[3] == " " and a != "212 555-0142" and c == d
 
 
+def test_more_surnames_than_short_surrogates(spark, monkeypatch):
+    monkeypatch.setattr(S, "SYLLABLES", {name: x[:1] * 15 + x[1:2] for name, x in S.SYLLABLES.items()})
+    names = spark.range(40).selectExpr("concat('s:name', translate(id, '0123456789', 'abcdefghij')) entity")
+    monkeypatch.setattr(S, "saved", limited(S.saved, 60))
+    assert S.surrogates(names, "key").select("surrogate").distinct().count() == 40
+
+
+def limited(function, calls):
+    """function, which fails when called more often."""
+    left = iter(range(calls))
+
+    def call(*args):
+        assert next(left, None) is not None, "no end in sight"
+        return function(*args)
+
+    return call
+
+
 def test_empty_tables(spark, table):
     docs = table(["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
