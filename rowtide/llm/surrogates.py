@@ -33,16 +33,24 @@ SYLLABLES = {
 }
 #: Country codes by the number of their digits; all others have three.
 COUNTRY = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+#: Digits after the country code, where a country has one length. Other numbers have 8 to 15 digits in all.
+NATIONAL_DIGITS = {"1": 10, "7": 10, "31": 9, "33": 9, "34": 9, "41": 9, "44": 10, "48": 9, "52": 10, "61": 9, "91": 10, "351": 9}
+DIGIT = r"[ ./()-]{0,2}\d"
+INTERNATIONAL = (
+    r"(?:\+|00)(?:"
+    + "|".join(rf"{code}(?: ?\(0\))?(?:{DIGIT}){{{n}}}" for code, n in NATIONAL_DIGITS.items())
+    + rf"|(?!{'|'.join(NATIONAL_DIGITS)})[1-9](?:{DIGIT}){{7,14}})(?![\p{{L}}\p{{N}}])"
+)
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]{1,64}@(?:[\p{L}\p{N}-]{1,63}\.)+[\p{L}]{2,24}",
     "ip": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{L}\p{N}]|\.\d)",
     "card": r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\p{L}\p{N}])",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]\d{4}(?![\p{L}\p{N}])",
+    "phone": rf"(?<![\p{{L}}\p{{N}}]){INTERNATIONAL}|" + r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]\d{4}(?![\p{L}\p{N}])",
     "name": r"(?<!\p{L})(?:" + "|".join(t for ts in TITLES.values() for t in ts) + r")\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
 }
 ENTITY = "|".join(PATTERNS.values())
 #: Texts without any of these hold no entity.
-HINT = r"@|\d\.\d|\d{4}|(?:" + "|".join(t for ts in TITLES.values() for t in ts) + r")\.? \p{Lu}"
+HINT = r"@|\d\.\d|\d{4}|(?:\+|00)[1-9]|(?:" + "|".join(t for ts in TITLES.values() for t in ts) + r")\.? \p{Lu}"
 BROADCAST_ROWS = 500_000
 #: Attempts after which numbers get more digits and IP addresses the longer format.
 SAME_LENGTH_ATTEMPTS = 8

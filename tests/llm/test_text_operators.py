@@ -236,6 +236,15 @@ def limited(function, calls):
     return call
 
 
+def test_international_numbers_of_any_grouping(table):
+    numbers = ["+49 30 1234567", "+33 1 23 45 67 89", "+34 612 345 678", "+44 (0)20 7946 0958", "0049 30 1234567", "+1 212 555 0142"]
+    new = replaced_texts(table, [f"ruf {n} 2024 an" for n in numbers[1:4]] + [f"ruf {n}, bitte" for n in numbers])
+    for text, number in zip(new, numbers[1:4] + numbers):
+        form = re.escape(number[:3]) + re.sub(r"\d", r"\\d", re.escape(number[3:]))
+        assert re.fullmatch(f"ruf {form}(, bitte| 2024 an)", text) and number not in text
+    assert new[3][7:] == new[7][8:]
+
+
 def test_empty_tables(spark, table):
     docs = table(["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
