@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.tables import saved
@@ -21,6 +21,9 @@ QUERY_BLOCK = 2048
 DEGREE, UPPER_DEGREE = 32, 16
 BUILD_BEAM, SEARCH_BEAM = 64, 128
 BATCH = 512
+#: The longest vector of a shard is at most 2 to this power times as long as its shortest: beside a far
+#: longer one, single precision could not tell the others apart.
+LENGTH_POWERS = 4
 
 
 def similarities(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray) -> np.ndarray:
@@ -115,7 +118,7 @@ def build_layer(vectors: np.ndarray, size: int, above: list[np.ndarray], degree:
         incoming = np.full((len(nodes), degree), -1)
         few = place < degree
         incoming[np.repeat(np.arange(len(nodes)), counts)[few], place[few]] = source[few]
-        for part in np.array_split(np.arange(len(nodes)), -(-len(nodes) // BATCH)):
+        for part in np.array_split(np.arange(len(nodes)), len(nodes) // BATCH + 1):
             both = np.sort(np.concatenate((graph[nodes[part]], incoming[part]), axis=1), axis=1)
             both[:, 1:][both[:, 1:] == both[:, :-1]] = -1
             both = best_first(similarities(vectors, both, vectors[nodes[part]]), both, keep=2 * degree)[1]
@@ -140,9 +143,10 @@ def build_graph(vectors: np.ndarray, seed: int = 0) -> tuple[np.ndarray, list[np
 
 
 def level_norms(vectors: np.ndarray) -> np.ndarray:
-    """float32 vectors with one more component that gives all the same length, so that the
-    largest inner product is also the smallest distance."""
-    squares = (vectors.astype(np.float64) ** 2).sum(axis=1)
+    """float32 vectors, scaled alike, with one more component that gives all the same length, so
+    that the largest inner product is also the smallest distance."""
+    vectors = vectors / np.abs(vectors).max()
+    squares = (vectors**2).sum(axis=1)
     return np.column_stack((vectors, np.sqrt(np.maximum(squares.max() - squares, 0)))).astype(np.float32)
 
 
@@ -171,7 +175,8 @@ def search_shard(queries: pd.DataFrame, index: pd.DataFrame, k: int) -> pd.DataF
         for start in range(0, len(queries), BATCH):
             part = queries.iloc[start : start + BATCH]
             wanted = np.array(part["vector"].to_list(), np.float64)
-            lengthened = np.column_stack((wanted, np.zeros(len(wanted)))).astype(np.float32)
+            scaled = wanted / np.abs(wanted).max(axis=1, keepdims=True)
+            lengthened = np.column_stack((scaled, np.zeros(len(wanted)))).astype(np.float32)
             entries = descend(layers[:-1], level, lengthened)
             ids = walk(layers[-1], level, lengthened, entries, max(SEARCH_BEAM, 2 * k))[:, :k]
             scores = similarities(vectors, ids, wanted)
@@ -197,6 +202,13 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.filter(F.size("vector") == (sizes["size"] if sizes else 0))
 
 
+def length_range(vector: Column) -> Column:
+    """The same number for vectors whose lengths differ by less than LENGTH_POWERS powers of two."""
+    largest = F.array_max(F.transform(vector, F.abs))
+    power = F.log2(largest) + F.log2(F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest))) / 2
+    return F.round(power / LENGTH_POWERS).cast("int")
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the k vectors found nearest to each query, itself excluded.
 
@@ -212,19 +224,24 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
         .filter(F.col("copy") <= k + 1)
         .groupBy("vector")
         .agg(F.sort_array(F.collect_set("vec_id")).alias("ids"))
-        .withColumn("key", F.get("ids", F.lit(0))),
+        .withColumn("key", F.get("ids", F.lit(0)))
+        .withColumn("length_range", length_range(F.col("vector"))),
         "neighbours-vectors",
     )
-    shards = distinct.count() // SHARD_VECTORS + 1
+    shards, shard = 0, F.lit(None).cast("int")
+    for r in distinct.groupBy("length_range").count().orderBy("length_range").collect():
+        own = r["count"] // SHARD_VECTORS + 1
+        dealt_to = shards + F.pmod(F.xxhash64("key"), F.lit(own)).cast("int")
+        shards, shard = shards + own, F.when(F.col("length_range") == r["length_range"], dealt_to).otherwise(shard)
     index = saved(
-        distinct.select("key", "vector", F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int").alias("shard"))
+        distinct.select("key", "vector", shard.alias("shard"))
         .groupBy("shard")
         .applyInPandas(index_shard, "shard int, keys binary, vectors binary, layers array<binary>"),
         "neighbours-graphs",
     )
     wanted = usable(queries)
     blocks = wanted.count() // QUERY_BLOCK + 1
-    every_shard, every_block = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (shards, blocks))
+    every_shard, every_block = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (max(shards, 1), blocks))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     dealt = wanted.withColumn("block", block).withColumn("shard", every_shard)
     found = (
