@@ -30,8 +30,6 @@ DISCOUNT = 0.75
 EDGE = 32  # the space before and after a word
 #: N-grams of the highest order that are turned into a part of the model at once.
 PART_GRAMS = 1 << 20
-#: Documents per language whose fit sets the rejection threshold.
-CALIBRATION_DOCS = 500
 UNKNOWN = "und"
 #: Distinct words scored at once, and bytes of text counted at once, which bound a task's memory.
 WORDS_AT_ONCE = 50_000
@@ -242,23 +240,17 @@ def build_models(grams: DataFrame) -> LanguageModels | None:
 def fit_languages(labelled: DataFrame) -> LanguageModels | None:
     """Models from all rows of labelled (text, lang), whose lang is not null; None if they hold no letter.
 
-    Every n-gram of every row counts. Up to CALIBRATION_DOCS texts per
-    language set reject_above half-way between the bits per character of nearly all
-    of them and those of letters drawn at random.
+    Every n-gram of every row counts. reject_above lies half-way between the bits per
+    character of nearly all rows and those of letters drawn at random.
     """
     grams = count_grams(labelled).persist()
     models = build_models(grams)
     grams.unpersist()
     if models is None:
         return None
-    fits = []
-    for lang in models.languages:
-        texts = labelled.filter(F.col("lang") == lang).select("text").limit(CALIBRATION_DOCS).toPandas()["text"]
-        best, _, bits = models.judge(words(pa.array(texts, pa.string())))
-        fits += bits[best >= 0].tolist()
-    if fits:
-        random_letters = float(np.log2(models.letters.n_grams))
-        models.reject_above = (float(np.quantile(fits, 0.995)) + random_letters) / 2
+    fits = identify_languages(labelled, models, "lang").filter("score > 0")
+    usual = fits.agg(F.percentile_approx("bits_per_character", 0.995, 10_000)).first()[0]
+    models.reject_above = (usual + float(np.log2(models.letters.n_grams))) / 2
     return models
 
 

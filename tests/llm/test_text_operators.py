@@ -179,6 +179,13 @@ def test_a_rare_language_keeps_its_model_beside_a_large_one(spark, table, monkey
     assert got == {0: ("rr", False), 1: ("aa", False)}
 
 
+def test_rejection_does_not_depend_on_the_order_of_rows(spark):
+    rng = random.Random(11)
+    rows = [("ta ta ta ta", "aa")] * 600 + [("".join(rng.choices("abcdefghijklm", k=60)), "aa") for _ in range(60)]
+    limits = [fit_languages(spark.createDataFrame(r, "text string, lang string")).reject_above for r in (rows, rows[::-1])]
+    assert limits[0] == pytest.approx(limits[1])
+
+
 def test_toxicity_of_held_out_texts(spark, table):
     rng = random.Random(9)
     texts, labels = [], []
