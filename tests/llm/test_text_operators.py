@@ -225,11 +225,12 @@ def test_mentions_of_one_entity_match_in_any_format(table):
     assert a.replace(" ", "-") == b and a[3] == " " and a != "212 555-0142" and c == d
 
 
-def test_more_surnames_than_short_surrogates(spark, monkeypatch):
-    monkeypatch.setattr(S, "SYLLABLES", {name: x[:1] * 15 + x[1:2] for name, x in S.SYLLABLES.items()})
-    names = spark.range(40).selectExpr("concat('s:name', translate(id, '0123456789', 'abcdefghij')) entity")
-    monkeypatch.setattr(S, "saved", limited(S.saved, 60))
-    assert S.surrogates(names, "key").select("surrogate").distinct().count() == 40
+def test_more_surnames_than_short_surrogates(table, monkeypatch):
+    # Two syllables make 16 short surnames.
+    monkeypatch.setattr(S, "SYLLABLES", {name: x[:2] * 8 for name, x in S.SYLLABLES.items()})
+    monkeypatch.setattr(S, "saved", limited(S.saved, 40))
+    names = [f"Mr N{a}{b}" for a in "abcdef" for b in "ghijk"]
+    assert len(set(replaced_texts(table, names))) == len(names)
 
 
 def limited(function, calls):
