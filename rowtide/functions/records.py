@@ -6,6 +6,8 @@ scan stage under whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,17 +109,20 @@ def decode_payload(value: Column, row=True) -> Column:
     return F.from_json(value, schema, _DECODE_OPTIONS)
 
 
+# Stands after the payload in `is_single_value`. No payload can hold it by intent.
+_MARK = uuid.uuid4().hex
+
+
 def is_single_value(value: Column) -> Column:
     """True when the text is exactly one JSON value, with nothing after it.
 
     The JSON reader stops after the first complete value and ignores what
-    follows. As the only element of an array the text must count as one, and
-    before a further element as two: a bracket of its own that ends the first
-    array early cuts off the further element.
+    follows. Put into an array before a mark, the text is one value if the mark
+    comes second: a further value would take its place, and a bracket of the text's own
+    would end the array before it.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]")))
-    followed = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]")))
-    return (alone == 1) & (followed == 2)
+    marked = F.concat(F.lit("["), value, F.lit(f',"{_MARK}"]'))
+    return F.coalesce(F.get_json_object(marked, "$[1]") == _MARK, F.lit(False))
 
 
 def utc_day(ts: Column) -> Column:

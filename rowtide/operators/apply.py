@@ -82,12 +82,12 @@ def latest_per_key(changes: DataFrame, keys=(KEY_COLUMN,), order=None) -> DataFr
     return changes.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def as_state(changes: DataFrame, *extra) -> DataFrame:
+def as_state(changes: DataFrame, *extra, origin: int = FEED_ORIGIN) -> DataFrame:
     """Project accepted feed changes onto the state layout (plus `extra` columns)."""
     return changes.select(
         KEY_COLUMN,
         "event_type",
-        F.lit(FEED_ORIGIN).alias("origin"),
+        F.lit(origin).alias("origin"),
         "sequence",
         "event_number",
         "message_ts",
@@ -115,9 +115,9 @@ def table_as_state(table: DataFrame) -> DataFrame:
     )
 
 
-def applied_state(classified: DataFrame, outcomes=APPLIED) -> DataFrame:
+def applied_state(classified: DataFrame, outcomes=APPLIED, origin: int = FEED_ORIGIN) -> DataFrame:
     """State rows for classified messages whose outcome is applied."""
-    return as_state(classified.filter(F.col("outcome").isin(*outcomes)))
+    return as_state(classified.filter(F.col("outcome").isin(*outcomes)), origin=origin)
 
 
 def compact(state: DataFrame) -> DataFrame:
@@ -245,7 +245,9 @@ def _group_key(bad) -> Column:
     return F.when(bad, reject).otherwise(change)
 
 
-def compact_with_rejects(classified: DataFrame, table: DataFrame | None = None) -> DataFrame:
+def compact_with_rejects(
+    classified: DataFrame, table: DataFrame | None = None, origin: int = FEED_ORIGIN
+) -> DataFrame:
     """Winning change per key plus one row per invalid message, in one pass.
 
     Both kinds come from a single projection of the classified feed, so the
@@ -257,7 +259,7 @@ def compact_with_rejects(classified: DataFrame, table: DataFrame | None = None)
     bad = F.col("outcome").isin(*INVALID)
     rows = classified.filter(F.col("outcome").isin(*(APPLIED + INVALID))).select(
         *[F.col(c) for c in (KEY_COLUMN, "event_type")],
-        F.lit(FEED_ORIGIN).alias("origin"),
+        F.lit(origin).alias("origin"),
         *[F.col(c) for c in ORDER_COLUMNS[1:]],
         *ROW_COLUMNS,
         F.when(bad, F.col("value")).alias("value"),

@@ -108,6 +108,15 @@ def read_paths(spark: SparkSession, paths: list, schema: T.StructType) -> DataFr
     return out
 
 
+def subfolders(spark: SparkSession, path: str) -> list:
+    """Folders directly under a path, in name order; none if the path doesn't exist."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(target):
+        return []
+    return sorted(f"{path}/{s.getPath().getName()}" for s in files.listStatus(target) if s.isDirectory())
+
+
 def _markers(spark: SparkSession, folder: str) -> list:
     try:
         return (

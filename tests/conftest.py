@@ -12,8 +12,6 @@ time.tzset()
 sys.path.insert(0, str(Path(__file__).parent))
 sys.path.insert(0, str(Path(__file__).parent.parent))
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -29,12 +27,3 @@ def spark(tmp_path_factory):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
-
-
-@pytest.fixture(scope="session")
-def data_root():
-    return DATA_ROOT
-
-
-def data_dir(name: str) -> str:
-    return str(Path(DATA_ROOT) / name)

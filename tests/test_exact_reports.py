@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import model
-from conftest import data_dir
+from data_folders import data_dir
 from feed_builder import messages, record
 from rowtide.functions import embedded as J
 from rowtide.operators import history as H

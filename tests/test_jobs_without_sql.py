@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import model
-from conftest import data_dir
+from data_folders import data_dir
 from rowtide.plans import backfill_jobs, history_jobs, monitor_jobs, replica_jobs, stream_jobs
 
 FOLDERS = ["sf0.001", "odd"]

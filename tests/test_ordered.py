@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folders import data_dir
 from rowtide.operators.classify import APPLIED, classify_messages
 from rowtide.operators.history import ORDER, counted_changes
 from rowtide.operators.ordered import min_over_higher, with_neighbours

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from data_folders import data_dir
 from rowtide.plans import feed_jobs, monitor_jobs, replica_jobs
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import model
-from conftest import data_dir
+from data_folders import data_dir
 from rowtide.operators.classify import INVALID, audit_changes, classify_messages
 from rowtide.sources import replica as store
 from rowtide.sources.changelog import read_changelog, read_changelog_stream
@@ -138,11 +138,12 @@ def test_compaction_during_stream_keeps_replica(spark, tmp_path):
     S.run_to_end(S.replicate(spark, feed, root, f"{root}/_ck", S.QUARANTINE, compact_every=2))
     msgs = [r for c in chunks for r in c]
     assert replica_dict(store.read_replica(spark, f"{root}/replica")) == model.replay(msgs)
-    bases = committed(spark, f"{root}/replica", ("base",))
+    _, own = store.stores(spark, f"{root}/replica")
+    bases = committed(spark, own, ("base",))
     assert bases, "the store was compacted while streaming"
     # Readers only list the delta markers written since the newest base.
     newest = bases[-1]["version"]
-    recent = committed(spark, f"{root}/replica", ("delta",), store.delta_segment(spark, f"{root}/replica"))
+    recent = committed(spark, own, ("delta",), store.delta_segment(spark, own))
     assert len(recent) <= 2 and all(m["version"] > newest for m in recent)
 
 
