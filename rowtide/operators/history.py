@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.records import DELETE, INSERT, KEY_COLUMN, ROW_COLUMNS, UPDATE_AFTER, utc_day
+from rowtide.functions.records import (
+    DELETE,
+    INSERT,
+    KEY_COLUMN,
+    ROW_COLUMNS,
+    UPDATE_AFTER,
+    UPDATE_BEFORE,
+    utc_day,
+)
 from rowtide.operators.apply import latest_per_key
-from rowtide.operators.classify import MESSAGE_TS, dedupe_messages
-from rowtide.operators.ordered import min_over_higher, with_neighbours
+from rowtide.operators.classify import ACCEPTED, MESSAGE_TS, dedupe_messages
+from rowtide.operators.ordered import last_before, min_over_higher, order_bucket, with_neighbours
 from rowtide.session import work_root
 from rowtide.sources.changelog import MESSAGE_ID
 
@@ -283,3 +291,40 @@ def field_changes(classified: DataFrame) -> DataFrame:
         .select(KEY_COLUMN, *ORDER, F.inline(columns))
         .filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
+
+
+def row_digest() -> F.Column:
+    """Digest of the seven row columns; null and empty text differ."""
+    return F.sha2(F.to_json(F.struct(*ROW_COLUMNS)), 256)
+
+
+def old_image_mismatches(classified: DataFrame, table: DataFrame) -> DataFrame:
+    """Old row images that differ from the row their key held at that point.
+
+    Such an image is a sign that a change was lost before it reached the feed. The row
+    held is that of the key's last change before the image in transaction order, or else the
+    row of `table`, which is older than the feed. Rows are compared by digest, so no row
+    image is shuffled. `problem` is no_row where the key had no row, other_row
+    where it had a different one.
+    """
+    work_root(classified.sparkSession)
+    images = classified.filter(F.col("outcome").isin(*ACCEPTED)).select(
+        KEY_COLUMN, *ORDER, "event_type", *MESSAGE_ID, MESSAGE_TS, row_digest().alias("image")
+    )
+    latest = latest_per_key(images, keys=(KEY_COLUMN, *ORDER, "event_type"), order=_arrival_desc())
+    # Of several changes with equal order only the last to arrive took effect.
+    is_change = F.col("event_type") != UPDATE_BEFORE
+    place = F.row_number().over(Window.partitionBy(KEY_COLUMN, *ORDER).orderBy(is_change.desc(), *_arrival_desc()))
+    effect = F.struct((F.col("event_type") == DELETE).alias("deleted"), "image")
+    rows = latest.withColumn("_place", place).select(
+        KEY_COLUMN, *ORDER, "event_type", "image", F.when(is_change & (F.col("_place") == 1), effect).alias("_effect")
+    )
+    rows = rows.withColumn("_changes", F.col("_effect").isNotNull()).checkpoint()
+    matched = last_before(
+        rows, "_effect", (*ORDER, "_changes"), order_bucket(F.col("sequence")), "_held", keys=(KEY_COLUMN,)
+    )
+    start = table.select(KEY_COLUMN, row_digest().alias("_start"))
+    old = matched.filter(F.col("event_type").isin(UPDATE_BEFORE, DELETE)).join(start, KEY_COLUMN, "left")
+    expected = F.when(F.col("_held").isNull(), F.col("_start")).when(~F.col("_held.deleted"), F.col("_held.image"))
+    problem = F.when(expected.isNull(), F.lit("no_row")).when(expected != F.col("image"), F.lit("other_row"))
+    return old.select(KEY_COLUMN, *ORDER, "event_type", problem.alias("problem")).filter("problem is not null")

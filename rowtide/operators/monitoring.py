@@ -72,6 +72,26 @@ def pending_messages(messages: DataFrame, offsets: DataFrame, group: str) -> Dat
     return at_or_after(distinct, resume_points(offsets, group))
 
 
+def next_commits(backlog: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """A commit of `group` for each partition of its processed backlog, just past its last message.
+
+    Commit ids go on from the highest there is, so that a restart reads these.
+    """
+    last = commits.agg(F.coalesce(F.max("commit_id"), F.lit(0)).alias("last"))
+    positions = backlog.groupBy(*PARTITION).agg(
+        (F.max("offset") + 1).alias("committed_offset"), F.countDistinct("offset").alias("messages")
+    )
+    number = F.row_number().over(Window.orderBy(*PARTITION))  # one row per partition of the topics
+    return positions.crossJoin(F.broadcast(last)).select(
+        (number + F.col("last")).alias("commit_id"),
+        F.lit(group).alias("group_id"),
+        *PARTITION,
+        "committed_offset",
+        F.current_timestamp().alias("committed_at"),
+        "messages",
+    )
+
+
 def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Position, end and backlog of every consumer group per topic partition."""
     commits = latest_commits(offsets)

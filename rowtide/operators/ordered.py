@@ -104,3 +104,21 @@ def min_over_higher(df: DataFrame, value: str, out: str, key: str = KEY_COLUMN,
     later = per_bucket.select(key, _B, F.min("_bucket_min").over(wb).alias("_later_min"))
     joined = inner.join(later, on=[key, _B], how="inner")
     return joined.select(*df.columns, F.least(F.col("_in_higher"), F.col("_later_min")).alias(out))
+
+
+def last_before(df: DataFrame, value: str, order: tuple, bucket: Column, out: str, keys: tuple = ()) -> DataFrame:
+    """Add `out`: `value` of the nearest earlier row of the same keys that has one (not null).
+
+    This is an as-of match of rows with the marks among them. `order` names the columns that
+    set the order, nulls first; `bucket` must rise with it. Each bucket is searched by
+    itself, so neither a hot key nor a table without keys goes through one
+    task; one row per bucket carries the last value over to later buckets. The rows
+    are used twice: pass a checkpointed or stored table.
+    """
+    b = df.withColumn(_B, bucket)
+    before = Window.partitionBy(*keys, _B).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    inner = b.withColumn("_inner", F.last(value, ignorenulls=True).over(before.rowsBetween(Window.unboundedPreceding, -1)))
+    ends = b.groupBy(*keys, _B).agg(F.max(F.when(F.col(value).isNotNull(), F.struct(*order, value))).alias("_end"))
+    by_bucket = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*keys, _B, F.last("_end", ignorenulls=True).over(by_bucket)[value].alias("_carried"))
+    return inner.join(carried, [*keys, _B]).select(*df.columns, F.coalesce("_inner", "_carried").alias(out))

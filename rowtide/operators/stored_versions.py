@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.functions.embedded import parse_embedded, string_member
 from rowtide.functions.records import KEY_COLUMN, ROW_COLUMNS
 
 CHANGE_ORDER = ("sequence", "event_number", "version")
@@ -51,3 +52,48 @@ def size_by_version(deltas: DataFrame, commits: DataFrame) -> DataFrame:
     return commits.select("version").distinct().join(changes, "version", "left").select(
         "version", *[F.coalesce(F.sum(c).over(up_to), F.lit(0)).alias(c) for c in ("live_rows", "tombstones")]
     )
+
+
+def _products() -> F.Column:
+    """Distinct product ids of a live stored row."""
+    ids = F.transform(parse_embedded("Product_IDs"), lambda element: string_member(element, "ID"))
+    return F.when(F.col("deleted") | ids.isNull(), F.array().cast("array<string>")).otherwise(
+        F.array_distinct(F.array_compact(ids))
+    )
+
+
+def product_counts(deltas: DataFrame, commits: DataFrame) -> DataFrame:
+    """Live contracts per product at every version that changed the number.
+
+    A stored row takes its key off the products of the row before and adds it to its
+    own, so each version costs what it stored; the counts carry over by running total.
+    """
+    rows = committed_rows(deltas, commits).select(KEY_COLUMN, *CHANGE_ORDER, _products().alias("products")).distinct()
+    by_version = Window.partitionBy(KEY_COLUMN).orderBy("version")
+    held = F.max(F.struct(*CHANGE_ORDER, "products")).over(by_version)["products"]
+    states = rows.select(KEY_COLUMN, "version", held.alias("now")).withColumn(
+        "before", F.coalesce(F.lag("now").over(by_version), F.array().cast("array<string>"))
+    )
+    moves = F.concat(
+        F.transform(F.array_except("now", "before"), lambda p: F.struct(p.alias("product_id"), F.lit(1).alias("step"))),
+        F.transform(F.array_except("before", "now"), lambda p: F.struct(p.alias("product_id"), F.lit(-1).alias("step"))),
+    )
+    steps = states.select("version", F.inline(moves)).groupBy("version", "product_id").agg(F.sum("step").alias("step"))
+    total = F.sum("step").over(Window.partitionBy("product_id").orderBy("version"))
+    return steps.filter("step <> 0").select("version", "product_id", total.alias("contracts"))
+
+
+def product_recount(deltas: DataFrame, commits: DataFrame) -> DataFrame:
+    """Live contracts per product at the last version, counted from the rows."""
+    latest = Window.partitionBy(KEY_COLUMN).orderBy(*[F.desc_nulls_last(c) for c in CHANGE_ORDER])
+    winners = committed_rows(deltas, commits).withColumn("place", F.row_number().over(latest)).filter("place = 1")
+    return winners.select(F.explode(_products()).alias("product_id")).groupBy("product_id").agg(
+        F.count("*").alias("contracts")
+    )
+
+
+def miscounted_products(log: DataFrame, recount: DataFrame) -> DataFrame:
+    """Products whose latest logged count isn't the recounted one."""
+    last = log.groupBy("product_id").agg(F.max_by("contracts", "version").alias("logged"))
+    both = last.join(recount, "product_id", "full")
+    return both.filter(F.coalesce("logged", F.lit(0)) != F.coalesce("contracts", F.lit(0)))

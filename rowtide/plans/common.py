@@ -24,6 +24,8 @@ SENT = "sent_batches"
 
 # Group whose commits mark how far the replicator has applied the feed.
 REPLICATOR_GROUP = "contract-replicator"
+# Group that keeps a replica of its own for audits.
+AUDITOR_GROUP = "contract-auditor"
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from rowtide.operators import classify as K
 from rowtide.operators import envelope as E
+from rowtide.operators.announced import announced_fields_of
 from rowtide.operators.apply import applied_state
 from rowtide.operators.apply import to_entity as entity_rows
+from rowtide.operators.retention import needed_messages
 from rowtide.plans import common as C
 from rowtide.session import new_run_dir
 from rowtide.sources import replica as store
-from rowtide.sources.changelog import MESSAGE_ID
+from rowtide.sources.changelog import MESSAGE_ID, MESSAGE_SCHEMA
+from rowtide.sources.versioned import read_latest, write_version
 
 COORDS = ("topic", "partition", "offset", "value")
 
@@ -114,3 +117,16 @@ def applied_results(spark: SparkSession, data_dir: str) -> DataFrame:
     E.applied_results(classified).write.mode("errorifexists").parquet(f"{root}/results")
     return spark.read.parquet(f"{root}/results")
 
+
+
+def trim_landed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed feed cut to what is still needed, written as a new table; the old one stays as it is."""
+    root = new_run_dir(spark, "trim_landed_feed")
+    needed = needed_messages(C.messages(spark, data_dir), C.offsets(spark, data_dir))
+    write_version(spark, root, "feed", 0, needed)
+    return read_latest(spark, root, "feed", MESSAGE_SCHEMA)
+
+
+def decode_announced_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that records carry beyond the fixed schema, and whether the announcement in force names them."""
+    return announced_fields_of(C.classified(spark, data_dir, keep=("timestamp", "value"), row=False))

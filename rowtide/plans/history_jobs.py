@@ -55,3 +55,8 @@ def live_count_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which row columns each update changed, with old and new value: a contract's audit trail."""
     return H.field_changes(C.classified(spark, data_dir))
+
+
+def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Old row images that differ from the row the replica held then: signs of changes lost before the feed."""
+    return H.old_image_mismatches(C.classified(spark, data_dir), C.snapshot(spark, data_dir))

@@ -10,14 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.records import KEY_COLUMN
+from rowtide.functions.records import KEY_COLUMN, REPLICA_COLUMNS
 from rowtide.operators import apply as A
+from rowtide.operators import level
+from rowtide.operators import monitoring as M
 from rowtide.operators import reconcile as R
 from rowtide.operators import stored_versions as stored
-from rowtide.operators.classify import APPLIED, DELETED, INSERTED, UPDATED, classify_messages
+from rowtide.operators.backfill import publish_changes as published
+from rowtide.operators.backfill import write_messages
+from rowtide.operators.classify import APPLIED, DELETED, INSERTED, UPDATED, classify_messages, decode_changes
+from rowtide.operators.undo import undo_records
 from rowtide.plans import common as C
 from rowtide.session import new_run_dir
 from rowtide.sources import replica as store
+from rowtide.sources.changelog import read_changelog_text
 from rowtide.sources.versioned import SPLIT, read_latest, write_split_version, write_version
 
 QUARANTINE = "quarantine"
@@ -27,6 +33,9 @@ AS_OF_SEQUENCE = 704800000
 NET_CHANGES_FROM = 400000000
 NET_CHANGES_TO = 704800000
 TOMBSTONE_HORIZON = 704800000
+# The transactions that undo_changes takes back: above the first number, up to the second.
+BAD_AFTER = 600000000
+BAD_UP_TO = 704800000
 # Broker time of the wall-clock view, in epoch seconds: 2026-09-15 15:30 UTC.
 AS_OF_TIME = 1789486200
 
@@ -199,3 +208,52 @@ def compact_replica_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def replica_size_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live rows and tombstones per committed version, to watch the store grow between compactions."""
     return stored.size_by_version(*C.stored_rows(spark, data_dir))
+
+
+def product_counts_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live contracts per product, kept from version to version: one row per version that changed a count.
+
+    The last counts are checked against a full recount.
+    """
+    rows = C.stored_rows(spark, data_dir)
+    root = new_run_dir(spark, "product_counts_by_version")
+    counts = stored.product_counts(*rows)
+    write_version(spark, root, "counts", 0, counts)
+    log = read_latest(spark, root, "counts", counts.schema)
+    wrong = stored.miscounted_products(log, stored.product_recount(*rows)).take(1)
+    if wrong:
+        raise RuntimeError(f"product count differs from a full recount: {wrong[0].asDict()}")
+    return log
+
+
+def group_replica(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
+    """The replica as far as a consumer group has committed its reading."""
+    seen = M.processed(M.resume_points(C.offsets(spark, data_dir), group))
+    return A.materialize(A.applied_state(classify_messages(C.messages(spark, data_dir).filter(seen), keep=("timestamp",))))
+
+
+def level_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the auditor's replica needs to equal the replicator's, applied to it and checked by a second comparison."""
+    root = new_run_dir(spark, "level_replicas")
+    leading, lagging, levelled = (f"{root}/{name}" for name in ("leading", "lagging", "levelled"))
+    parts = level.n_parts(C.snapshot(spark, data_dir).count())
+    level.write_parts(group_replica(spark, data_dir, C.REPLICATOR_GROUP), leading, parts)
+    level.write_parts(group_replica(spark, data_dir, C.AUDITOR_GROUP), lagging, parts)
+    found = level.differences(spark, leading, lagging)
+    write_version(spark, root, "differences", 0, found)
+    found = read_latest(spark, root, "differences", found.schema)
+    level.write_parts(level.apply_differences(level.read_parts(spark, lagging), found), levelled, parts)
+    left = level.differing_parts(spark, leading, levelled)
+    if left:
+        raise RuntimeError(f"replicas still differ in parts {left[:10]}")
+    return found
+
+
+def undo_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change records that restore every contract a range of bad transactions left wrong, published as messages."""
+    root = new_run_dir(spark, "undo_changes")
+    state = A.table_as_state(C.snapshot(spark, data_dir)).unionByName(A.applied_state(C.classified(spark, data_dir)))
+    bad = (F.col("sequence") > BAD_AFTER) & (F.col("sequence") <= BAD_UP_TO)
+    write_messages(published(undo_records(state, bad)), f"{root}/messages")
+    records = decode_changes(read_changelog_text(spark, f"{root}/messages"))
+    return records.select("sequence", "event_number", "event_type", *REPLICA_COLUMNS)
