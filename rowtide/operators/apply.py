@@ -59,21 +59,34 @@ def change_order() -> list[Column]:
 SOURCE = ("domain", "server_id")
 
 
-def materialize_multi_source(classified: DataFrame) -> DataFrame:
-    """Current rows when several databases write the same keys.
+def source_changes(classified: DataFrame) -> DataFrame:
+    """Applied changes of a feed that several databases write, with a digest of each message's text (`value`)."""
+    applied = classified.filter(F.col("outcome").isin(*APPLIED))
+    return as_state(applied.withColumn("copy", F.sha2("value", 256)), *SOURCE, "copy")
+
 
-    Transaction numbers rise within one source only, so they pick each source's
-    last change of a key; between sources the later arrival at the broker wins. Record
-    times are not compared: clocks differ, and some writers cut them short. Changes that
-    name no source have no numbering to trust and go by arrival alone.
+def compact_sources(changes: DataFrame) -> DataFrame:
+    """The changes that can still decide a row when several databases write the same keys.
+
+    Messages of equal text are copies of one change, which arrived with the first of
+    them. Transaction numbers rise within one source only: of each source and key the changes with the
+    highest number stay, all of them if several have it. Changes that name no source have no
+    numbering to trust and all stay, as a later copy must not count as new. Compacting
+    parts of a feed and then their union gives the same as compacting the feed.
     """
-    applied = classified.filter(F.col("outcome").isin(*APPLIED))
-    changes = as_state(applied, *SOURCE)
-    numbered = F.col("domain").isNotNull() & F.col("server_id").isNotNull()
-    arrival = change_order()[3:]
-    within = [F.when(numbered, F.col(c)).desc_nulls_last() for c in ("sequence", "event_number")]
-    last_of_source = latest_per_key(changes, keys=(KEY_COLUMN, *SOURCE), order=[*within, *arrival])
-    return live_rows(latest_per_key(last_of_source, order=arrival))
+    arrival = [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS[3:]]
+    first = latest_per_key(changes, keys=("copy",), order=arrival)
+    unnumbered = F.col("domain").isNull() | F.col("server_id").isNull()
+    of_source = Window.partitionBy(KEY_COLUMN, *SOURCE, F.when(unnumbered, F.col("copy"))).orderBy(*change_order()[1:3])
+    return first.withColumn("_rank", F.rank().over(of_source)).filter("_rank = 1").drop("_rank")
+
+
+def multi_source_rows(compacted: DataFrame) -> DataFrame:
+    """Current rows from compacted changes of several sources: the latest to arrive wins.
+
+    Record times are not compared: clocks differ, and some writers cut them short.
+    """
+    return live_rows(latest_per_key(compacted, order=change_order()[3:]))
 
 
 def latest_per_key(changes: DataFrame, keys=(KEY_COLUMN,), order=None) -> DataFrame:

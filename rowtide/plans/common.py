@@ -18,6 +18,7 @@ from rowtide.sources.changelog import (
 )
 
 MESSAGES = "change_messages"
+MULTI_SOURCE = "multi_source_messages"
 SNAPSHOT = "contract_snapshot"
 OFFSETS = "consumer_offsets"
 SENT = "sent_batches"

@@ -169,15 +169,6 @@ def reconcile_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.missing_ids(C.sent(spark, data_dir), C.compacted_keys(spark, data_dir))
 
 
-def replicate_multi_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replica for keys written from several domains or servers.
-
-    Each source's own transaction numbers pick its last change per key; between
-    sources the later arrival wins.
-    """
-    return A.materialize_multi_source(C.classified(spark, data_dir))
-
-
 def key_spelling_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of applied changes that collide once case and surrounding spaces are ignored."""
     keys = C.classified(spark, data_dir, keep=(), row=False).filter(

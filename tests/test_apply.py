@@ -156,6 +156,6 @@ def test_sources_are_ordered_by_own_numbers_and_then_by_arrival(spark):
         record("insert", "L", 1, ts=2147483647, tags="tool", drop=("domain", "server_id")),
         record("update_after", "L", 3, ts=1000, tags="real", server_id=1),
     ]
-    classified = classify_messages(messages(spark, vals), keep=("timestamp",))
-    got = {r["Contract_ID"]: r["Tags"] for r in A.materialize_multi_source(classified).collect()}
+    classified = classify_messages(messages(spark, vals), keep=("timestamp", "value"))
+    got = {r["Contract_ID"]: r["Tags"] for r in A.multi_source_rows(A.compact_sources(A.source_changes(classified))).collect()}
     assert got == {"K": "server 2", "L": "real"}

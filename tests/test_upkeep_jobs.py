@@ -90,6 +90,47 @@ def test_bootstrap_resumes_in_either_stage(spark, tmp_path):
     assert got == model.replay(table("odd", "change_messages"), start)
 
 
+def replay_sources(msgs):
+    """Plain replay of a feed that several databases write."""
+    first = {}
+    for m in sorted(msgs, key=lambda m: (m["timestamp"], *message_id(m))):
+        first.setdefault(m["value"], m)
+    put_forward = {}
+    for n, m in enumerate(first.values()):
+        outcome, rec = model.classify(m["value"])
+        if outcome not in ("inserted", "updated", "deleted"):
+            continue
+        named = rec["domain"] is not None and rec["server_id"] is not None
+        source = (rec["domain"], rec["server_id"]) if named else n
+        place = model._nl(rec["sequence"]), model._nl(rec["event_number"]), n
+        old = put_forward.get((rec["Contract_ID"], source))
+        if old is None or place >= old[0]:
+            put_forward[rec["Contract_ID"], source] = place, outcome, tuple(rec[c] for c in model.ROW)
+    last = {}
+    for (key, _), (place, outcome, row) in sorted(put_forward.items(), key=lambda v: v[1][0][2]):
+        last[key] = None if outcome == "deleted" else row
+    return {k: v for k, v in last.items() if v is not None}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_replicate_multi_domain(spark, folder):
+    expected = replay_sources(table(folder, "multi_source_messages"))
+    assert as_rows(stream_jobs.replicate_multi_domain(spark, data_dir(folder))) == expected
+
+
+def test_sources_in_small_batches_with_copies_and_compaction(spark, tmp_path):
+    msgs = table("odd", "multi_source_messages")[::3]
+    msgs += [dict(m, offset=m["offset"] + 10**6, timestamp=max(m["timestamp"] for m in msgs)) for m in msgs[::5]]
+    schema = pq.read_schema(f"{data_dir('odd')}/multi_source_messages.parquet")
+    for part in range(4):
+        pq.write_table(pa.Table.from_pylist(msgs[part::4], schema=schema), tmp_path / f"{part}.parquet")
+    feed = read_changelog_stream(spark, str(tmp_path), max_files_per_trigger=1)
+    root = str(tmp_path / "run")
+    S.run_to_end(S.replicate_sources(spark, feed, root, f"{root}/progress", compact_every=3))
+    assert as_rows(S.read_sources(spark, root)) == replay_sources(msgs)
+    assert sorted(message_id(r) for r in S.read_quarantine(spark, root).collect()) == sorted(bad_ids(msgs))
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_progress_is_committed_where_a_restart_reads_it(spark, folder, tmp_path):
     msgs, before = table(folder, "change_messages"), positions(folder, REPLICATOR)
