@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.encoding import encode_documents
+from rowtide.llm.filter_audit import audit_filters
 from rowtide.llm.language import fit_languages, identify_languages
 from rowtide.llm.near_duplicates import near_duplicates
 from rowtide.llm.neighbours import nearest_neighbours
@@ -15,9 +16,11 @@ from rowtide.llm.packing import pack_documents
 from rowtide.llm.quality import judge_quality
 from rowtide.llm.secrets import scan_secrets
 from rowtide.llm.sharding import shard_documents
+from rowtide.llm.simhash import similar_fingerprints
 from rowtide.llm.surrogates import replace_personal_data
 from rowtide.llm.tables import documents, held_out
 from rowtide.llm.toxicity import fit_toxicity, score_toxicity
+from rowtide.llm.whitening import fit_whitening, usable_vectors, whiten
 
 
 def word_tokenizer() -> str:
@@ -90,3 +93,48 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def texts_without_personal_data(spark: SparkSession, folder: str, key: str = "surrogates") -> DataFrame:
     """All documents with personal data replaced. Pass a secret key to keep others from drawing the same surrogates."""
     return replace_personal_data(documents(spark, folder), key)
+
+
+def whitened_vectors(spark: SparkSession, folder: str, n_components: int = 16) -> DataFrame:
+    """The whitened components of all vectors, one row each, fitted on vectors rounded to 1/64.
+
+    `deviation` is a vector's squared distance from the mean, times the squared number of
+    distinct vectors, as an exact whole number.
+    """
+    vectors = usable_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), "embedding")
+    rounded = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    rows = vectors.select("vec_id", rounded.alias("x"))
+    model = fit_whitening(rows, "x", n_components)
+    n = F.lit(model.n).cast("long")
+    sums = F.array(*[F.lit(s).cast("long") for s in model.sums]).cast("array<long>")
+    squares = F.zip_with("x", sums, lambda x, s: (n * x - s) * (n * x - s))
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return (
+        whiten(rows, model, "vec_id", "x")
+        .select(
+            "vec_id",
+            F.aggregate(squares, F.lit(0).cast("long"), lambda total, square: total + square).alias("deviation"),
+            F.posexplode("whitened").alias("place", "whitened"),
+        )
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, F.col("place")).alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove, per source and in every order of applying them."""
+    return audit_filters(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document and the group of documents with similar ones."""
+    found = similar_fingerprints(documents(spark, folder))
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
