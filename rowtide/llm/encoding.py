@@ -19,6 +19,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from rowtide.llm.text_batches import slices, words
@@ -145,8 +146,7 @@ class ChunkEncoder:
         accented = [c for c in map(chr, range(0x80, 0x800)) if c.isalpha()]
         as_letters = [self.library.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in accented]
         self.byte_letters = {b: x for c, letters in zip(accented, as_letters) for b, x in zip(c.encode(), letters)}
-        self.chunks: dict[str, tuple[int, ...]] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def parts(self, chunk: str) -> list[str]:
         """The words that the library's normalizer and splitter make of a chunk."""
@@ -163,21 +163,39 @@ class ChunkEncoder:
         normal = self.library.normalizer.normalize_str(chunk)
         return [part for part, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
 
-    def encode(self, chunks: list[str]) -> list[tuple[int, ...]]:
-        if len(self.chunks) + len(chunks) > CACHE_ENTRIES:
-            self.chunks.clear()
-            self.words.clear()
-        known, new = self.words, [c for c in chunks if c not in self.chunks]
-        parts = [self.parts(c) for c in new]
-        known.update(self.trie.encode({w for found in parts for w in found} - known.keys()))
-        for chunk, found in zip(new, parts):
-            if "<" in chunk and any(s in chunk for s in self.special):
-                self.chunks[chunk] = tuple(self.library.encode(chunk, add_special_tokens=False).ids)
+    def ids(self, pieces: list[str]) -> list[tuple[int, ...]]:
+        """The token ids of every piece of text."""
+        if len(self.known) > CACHE_ENTRIES:
+            self.known.clear()
+        known, new = self.known, [p for p in pieces if p not in self.known]
+        parts = [self.parts(p) for p in new]
+        words = self.trie.encode({w for found in parts for w in found})
+        for piece, found in zip(new, parts):
+            if "<" in piece and any(s in piece for s in self.special):
+                known[piece] = tuple(self.library.encode(piece, add_special_tokens=False).ids)
             elif len(found) == 1:
-                self.chunks[chunk] = known[found[0]]
+                known[piece] = words[found[0]]
             else:
-                self.chunks[chunk] = tuple([i for w in found for i in known[w]])
-        return [self.chunks[c] for c in chunks]
+                known[piece] = tuple([i for w in found for i in words[w]])
+        return [known[p] for p in pieces]
+
+    def encode(self, chunks: pa.Array) -> np.ndarray:
+        """The token ids of every chunk, each a tuple. Words are looked up in lower case and without
+        the commas and points behind them, which are words of their own."""
+        lower = pc.utf8_lower(chunks)
+        bare = pc.utf8_rtrim(lower, characters=",.")
+        plain = pc.and_not(pc.utf8_is_alpha(bare), pc.match_substring_regex(chunks, f"[{UNLIKE_LOWER}]"))
+        pieces = pc.if_else(plain, bare, chunks).dictionary_encode()
+        found = np.empty(len(pieces.dictionary), object)
+        found[:] = self.ids(pieces.dictionary.to_pylist())
+        encoded = found[pieces.indices.to_numpy()]
+        cut = pc.subtract(pc.binary_length(lower), pc.binary_length(bare)).to_numpy(zero_copy_only=False)
+        ended = np.flatnonzero(plain.to_numpy(zero_copy_only=False) & (cut > 0))
+        ends = [text[-n:] for text, n in zip(lower.take(pa.array(ended)).to_pylist(), cut[ended].tolist())]
+        ids = dict(zip(set(ends), self.ids(list(set(ends)))))
+        for row, end in zip(ended.tolist(), ends):
+            encoded[row] += ids[end]
+        return encoded
 
 
 @lru_cache(maxsize=1)
@@ -212,7 +230,7 @@ def encode_documents(
         encoder = chunk_encoder(spec.value)
         for batch in slices(batches, limit=ENCODED_BYTES):
             split = words(batch.column("text"))
-            found = encoder.encode(split.distinct)
+            found = encoder.encode(split.column)
             counts = np.fromiter(map(len, found), np.int64, len(found))
             # Encoded and decoded form of each distinct chunk; texts join them with a space.
             as_ids = np.array([" ".join(map(str, ids)) for ids in found], object)

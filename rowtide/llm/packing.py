@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.encoding import ENCODED_BYTES, chunk_encoder, tokenizer_text
+from rowtide.llm.encoding import tokenizer_text
 from rowtide.llm.tables import saved
-from rowtide.llm.text_batches import gather, slices, words
+from rowtide.llm.text_batches import slices
+from rowtide.llm.token_ids import column_tokenizer
 
 BLOCK_PIECES = 4096
 ISLANDS = 3
@@ -32,6 +33,8 @@ CHILDREN = 10
 INJECTED = 0.1
 #: Sequences filled less than this are dissolved for the pass across blocks.
 LOOSE = 0.99
+#: Bytes of text encoded at once, which bounds a worker's memory.
+ENCODED_BYTES = 8 << 20
 
 Packing = list[list[int]]
 
@@ -77,13 +80,12 @@ def crossover(mother: Packing, father: Packing, lengths: list[int], capacity: in
 def evolve(lengths: list[int], capacity: int, elites: list[Packing], seed: int, children: int = CHILDREN) -> Packing:
     """The best packing found from the elites, or from best fits in largely descending order if there are none."""
     rng, items = random.Random(seed), range(len(lengths))
-    population = list(elites)
-    while len(population) < POPULATION:
+    population, least = list(elites), -(-sum(lengths) // capacity)
+    while len(population) < POPULATION and all(len(p) > least for p in population):
         blur = len(population) * 0.05  # the first is best fit decreasing
         noisy = sorted(items, key=lambda i: -lengths[i] * (1 + blur * rng.random()))
         population.append(best_fit(lengths, noisy, [], capacity))
     population.sort(key=lambda p: fitness(p, lengths), reverse=True)
-    least = -(-sum(lengths) // capacity)
     for _ in range(children):
         if len(population[0]) <= least:
             break
@@ -149,14 +151,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     id_type = docs.schema[id_column].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = chunk_encoder(spec.value)
+        tokenizer = column_tokenizer(spec.value)
         for batch in slices(batches, limit=ENCODED_BYTES):
-            split = words(batch.column("text"))
-            found = encoder.encode(split.distinct)
-            counts = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), "<u4", int(counts.sum()))
-            ids = flat[gather((np.cumsum(counts) - counts)[split.codes], counts[split.codes])]
-            ends = np.concatenate(([0], np.cumsum(counts[split.codes])))[split.bounds]
+            ids, ends = tokenizer.encode(batch.column("text"))
             rows = []
             for doc in range(batch.num_rows):
                 own = np.append(ids[ends[doc] : ends[doc + 1]], np.uint32(end_id)).astype("<u4")

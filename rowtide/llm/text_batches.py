@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,15 @@ def slices(
 
 @dataclass
 class Words:
-    """The words of n texts: codes[bounds[i]:bounds[i + 1]] index `distinct` for text i."""
+    """The words of n texts: codes[bounds[i]:bounds[i + 1]] index the distinct words for text i."""
 
     bounds: np.ndarray
     codes: np.ndarray
-    distinct: list[str]
+    column: pa.Array
+
+    @cached_property
+    def distinct(self) -> list[str]:
+        return self.column.to_pylist()
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Per text the sum over its words of values[code]; values has one row per distinct word."""
@@ -51,10 +56,11 @@ def words(texts: pa.Array) -> Words:
     lists = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     bounds = lists.offsets.to_numpy().astype(np.int64)
     coded = lists.flatten().dictionary_encode()
-    codes, distinct = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+    codes, distinct = coded.indices.to_numpy(), coded.dictionary
     bounds = bounds - bounds[0]
-    if "" in distinct:  # leading and trailing white space
-        real = codes != distinct.index("")
+    empty = pc.index(distinct, pa.scalar("", distinct.type)).as_py()
+    if empty >= 0:  # leading and trailing white space
+        real = codes != empty
         bounds = np.concatenate(([0], np.cumsum(real)))[bounds]
         codes = codes[real]
     return Words(bounds, codes, distinct)
