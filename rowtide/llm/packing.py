@@ -34,7 +34,7 @@ INJECTED = 0.1
 #: Sequences filled less than this are dissolved for the pass across blocks.
 LOOSE = 0.99
 #: Bytes of text encoded at once, which bounds a worker's memory.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 6 << 20
 
 Packing = list[list[int]]
 
@@ -153,6 +153,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = column_tokenizer(spec.value)
         for batch in slices(batches, limit=ENCODED_BYTES):
+            pa.default_memory_pool().release_unused()
             ids, ends = tokenizer.encode(batch.column("text"))
             rows = []
             for doc in range(batch.num_rows):

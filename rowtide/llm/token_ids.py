@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 from rowtide.llm.text_batches import gather, words
 
 WORD_END = "</w>"
+#: The library keeps some hundred bytes for each token of a call.
+WORDS_AT_ONCE = 20_000
 #: Letters whose lower case depends on their neighbours or has several characters.
 UNLIKE_LOWER = "[Σİ]"
 
@@ -42,10 +44,12 @@ class ColumnTokenizer:
 
     def plain_ids(self, found: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of lower-case words of letters, one after another, and how many each has."""
-        if not found:
-            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        encoded = self.plain.encode_batch_fast([found], is_pretokenized=True, add_special_tokens=False)[0]
-        ids = np.array(encoded.ids, np.uint32)
+        parts = [np.zeros(0, np.uint32)]
+        for start in range(0, len(found), WORDS_AT_ONCE):
+            some = [found[start : start + WORDS_AT_ONCE]]
+            encoded = self.plain.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0]
+            parts.append(np.array(encoded.ids, np.uint32))
+        ids = np.concatenate(parts)
         return ids, np.diff(np.flatnonzero(self.is_last[ids]), prepend=-1)
 
     def other_ids(self, found: list[str]) -> tuple[np.ndarray, np.ndarray]:
