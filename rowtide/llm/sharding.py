@@ -12,12 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rowtide.llm.tables import saved
+from rowtide.llm.tables import broadcast_up_to, saved
 
-#: A group of under 1 / PARTS_PER_SHARD of a shard travels with others of its hash.
-PARTS_PER_SHARD = 256
+BROADCAST_ROWS = 1_000_000
 SLOT_ROWS = 100_000
 
 
@@ -64,58 +62,92 @@ class RoomTree:
         return found
 
 
-def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[int]:
-    """The bin of each item. Equal sizes keep their order. Items over the capacity get bins of their own."""
-    bins, tree, opened = [0] * len(sizes), RoomTree(), 0
-    for item in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        room, number = tree.take_tightest(sizes[item]) or (capacity, opened)
-        opened = max(opened, number + 1)
-        bins[item] = number
-        if room > sizes[item]:
-            tree.add(room - sizes[item], number)
-    return bins
+#: Groups of equal size are interchangeable: a run is (size, first, last, bin), so many of that size in one bin.
+Run = tuple[int, int, int, int]
 
 
-def level_bins(sizes: Sequence[int], n_bins: int) -> list[int]:
-    """The bin of each item with the smallest capacity for which best fit needs at most n_bins.
+def best_fit_decreasing(counts: Sequence[tuple[int, int]], capacity: int) -> list[Run]:
+    """Where groups go, given how many there are of each size. Those over the capacity get bins of their own.
 
-    Items larger than an equal share of what is left get bins of their own first,
+    After a group went into the tightest bin that holds it, that bin is still the tightest for the next one of
+    its size, until it has no room for it. So groups of a size are placed a bin at a time.
+    """
+    runs, tree, opened = [], RoomTree(), 0
+    for size, count in sorted(counts, reverse=True):
+        placed = 0
+        while placed < count:
+            room, number = tree.take_tightest(size) or (capacity, opened)
+            opened = max(opened, number + 1)
+            fitting = min(count - placed, max(1, room // size))
+            runs.append((size, placed, placed + fitting - 1, number))
+            placed += fitting
+            if room > fitting * size:
+                tree.add(room - fitting * size, number)
+    return runs
+
+
+def level_bins(counts: Sequence[tuple[int, int]], n_bins: int) -> list[Run]:
+    """Where groups go with the smallest capacity for which best fit needs at most n_bins.
+
+    Groups larger than an equal share of what is left get bins of their own first,
     so that one huge group does not unbalance the others.
     """
-    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
-    left, alone = sum(sizes), 0
-    while alone < min(len(order), n_bins - 1) and sizes[order[alone]] * (n_bins - alone) > left:
-        left -= sizes[order[alone]]
-        alone += 1
-    rest = [sizes[i] for i in order[alone:]]
-    low = max(-(-left // (n_bins - alone)), max(rest, default=0))
-    high = low + max(rest, default=0)
-    while max(best_fit_decreasing(rest, high), default=0) >= n_bins - alone:
+    rest, left = sorted(counts, reverse=True), sum(size * count for size, count in counts)
+    alone: list[Run] = []
+    taken: dict[int, int] = {}
+    while rest and len(alone) < n_bins - 1 and rest[0][0] * (n_bins - len(alone)) > left:
+        size, count = rest[0]
+        first = taken.get(size, 0)
+        alone.append((size, first, first, len(alone)))
+        taken[size] = first + 1
+        left -= size
+        rest = [(size, count - 1), *rest[1:]] if count > 1 else rest[1:]
+    largest = rest[0][0] if rest else 0
+
+    def fits(capacity: int) -> bool:
+        return max((run[3] for run in best_fit_decreasing(rest, capacity)), default=0) < n_bins - len(alone)
+
+    low = max(-(-left // (n_bins - len(alone))), largest)
+    high = low + largest
+    while not fits(high):
         high += max(1, high // 64)
     while low < high:
         middle = (low + high) // 2
-        if max(best_fit_decreasing(rest, middle), default=0) < n_bins - alone:
+        if fits(middle):
             high = middle
         else:
             low = middle + 1
-    bins = [0] * len(sizes)
-    for number, item in enumerate(order[:alone]):
-        bins[item] = number
-    for item, number in zip(order[alone:], best_fit_decreasing(rest, high)):
-        bins[item] = alone + number
-    return bins
+    moved = [(s, taken.get(s, 0) + a, taken.get(s, 0) + b, len(alone) + n) for s, a, b, n in best_fit_decreasing(rest, high)]
+    return alone + moved
+
+
+def numbered(df: DataFrame, key: str, order: Sequence[str], n_rows: int, name: str) -> DataFrame:
+    """Numbers the rows of each key from 0. A key is numbered in buckets of about SLOT_ROWS
+    rows side by side, whose starts come from their counts."""
+    buckets = n_rows // SLOT_ROWS + 1
+    bucketed = df.withColumn("bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
+    if buckets > 1:
+        bucketed = saved(bucketed, "sharding-buckets")
+    counts = bucketed.groupBy(key, "bucket").agg(F.count("*").alias("n"))
+    before = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(key, "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy(key, "bucket").orderBy(*order)) - 1
+    return (
+        bucketed.withColumn("place", place)
+        .join(starts, [key, "bucket"])
+        .withColumn(name, F.col("start") + F.col("place"))
+        .drop("bucket", "start", "place")
+    )
 
 
 def shard_documents(docs: DataFrame, n_shards: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of docs: id, size, text_crc32, shard (0 to n_shards - 1) and slot (gapless from 0 in its shard).
 
     A row's size is the UTF-8 bytes of its text plus 1; null counts as empty.
-    Equal texts share a shard. Groups under 1 / PARTS_PER_SHARD of a shard are
-    first put together by the hash of their text, so the bins are computed from at
-    most 2 * PARTS_PER_SHARD * n_shards sizes however many documents there are.
+    Equal texts form a group and share a shard. Only the number of groups of each size reaches the
+    driver, which places them by best fit; Spark then numbers the groups of each size.
     Ids may repeat or be null; other columns are ignored; an empty table gives an empty result.
     """
-    spark, parts = docs.sparkSession, PARTS_PER_SHARD * n_shards
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = saved(
         docs.select(
@@ -126,48 +158,20 @@ def shard_documents(docs: DataFrame, n_shards: int, id_column: str = "doc_id", t
         ),
         "sharding-sizes",
     )
-    part = F.pmod("group", F.lit(parts))
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    groups = rows.groupBy("group").agg(F.sum("size").alias("size"))
-    large = F.col("size") * parts > total
-    items = (
-        groups.groupBy(F.when(large, F.col("group")).alias("group"), F.when(~large, part).alias("part"))
-        .agg(F.sum("size").alias("size"))
-        .collect()
+    groups = saved(rows.groupBy("group").agg(F.sum("size").alias("total"), F.count("*").alias("n")), "sharding-groups")
+    counts = [(r["total"], r["count"]) for r in groups.groupBy("total").count().collect()]
+    n_groups, n_rows = sum(count for _, count in counts), rows.count()
+    runs = docs.sparkSession.createDataFrame(level_bins(counts, n_shards), "total long, first long, last long, shard int")
+    within = F.col("number").between(F.col("first"), F.col("last"))
+    places = numbered(groups, "total", ["group"], n_groups, "number").join(
+        broadcast_up_to(runs.withColumnRenamed("total", "_total"), BROADCAST_ROWS), (F.col("total") == F.col("_total")) & within
     )
-    items.sort(key=lambda r: (r["size"], r["group"] or 0, r["part"] or 0))
-    bins = level_bins([r["size"] for r in items], n_shards)
-    schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("shard", T.IntegerType())])
-
-    def dealt(column: str) -> DataFrame:
-        return F.broadcast(
-            spark.createDataFrame([(r[column], b) for r, b in zip(items, bins) if r[column] is not None], schema)
-        )
-
-    own, shared = dealt("group").toDF("group", "own"), dealt("part").toDF("part", "shared")
-    placed = (
-        rows.withColumn("part", part)
-        .join(own, "group", "left")
-        .join(shared, "part", "left")
-        .withColumn("shard", F.coalesce("own", "shared"))
-    )
-    return with_slots(placed.drop("part", "own", "shared", "group"), rows.count(), id_column)
-
-
-def with_slots(placed: DataFrame, n_rows: int, id_column: str) -> DataFrame:
-    """Numbers the rows of each shard from 0. Each shard is numbered in buckets of about
-    SLOT_ROWS rows side by side, whose starts come from their counts."""
-    buckets = n_rows // SLOT_ROWS + 1
-    bucketed = placed.withColumn("bucket", F.pmod(F.xxhash64(id_column, "text_crc32"), F.lit(buckets)).cast("int"))
-    if buckets > 1:
-        bucketed = saved(bucketed, "sharding-shards")
-    counts = bucketed.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    order = Window.partitionBy("shard", "bucket").orderBy(id_column, "text_crc32")
-    return (
-        bucketed.withColumn("place", F.row_number().over(order) - 1)
-        .join(starts, ["shard", "bucket"])
-        .withColumn("slot", F.col("start") + F.col("place"))
-        .drop("bucket", "start", "place")
+    places = saved(places.select("group", "n", "shard"), "sharding-places")
+    # Texts of very many rows are few enough to broadcast, so no task gets all rows of one.
+    frequent = F.col("n") > n_rows // 10_000
+    common = F.broadcast(places.filter(frequent).select("group", F.col("shard").alias("common")))
+    marked = rows.join(common, "group", "left")
+    placed = marked.filter("common is not null").withColumnRenamed("common", "shard").unionByName(
+        marked.filter("common is null").drop("common").join(places.filter(~frequent).drop("n"), "group")
     )
+    return numbered(placed.drop("group"), "shard", [id_column, "text_crc32"], n_rows, "slot")

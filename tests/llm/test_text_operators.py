@@ -91,7 +91,28 @@ def test_shards_are_level_whole_and_gapless(table):
 
 
 def test_best_fit_takes_the_tightest_bin():
-    assert best_fit_decreasing([7, 6, 3, 4, 12], 10) == [1, 2, 1, 2, 0]
+    runs = best_fit_decreasing([(size, 1) for size in (7, 6, 3, 4, 12)], 10)
+    assert {size: number for size, _, _, number in runs} == {7: 1, 6: 2, 3: 1, 4: 2, 12: 0}
+
+
+@pytest.mark.parametrize("capacity", [30, 47, 200])
+def test_best_fit_equals_a_linear_search(capacity):
+    rng = random.Random(capacity)
+    sizes = sorted(rng.choices(range(1, 40), k=300), reverse=True)
+    fills = []
+    for size in sizes:
+        open_bins = [(capacity - fill, n) for n, fill in enumerate(fills) if capacity - fill >= size]
+        if open_bins:
+            fills[min(open_bins)[1]] += size
+        else:
+            fills.append(size)
+    found = Counter()
+    runs = best_fit_decreasing(list(Counter(sizes).items()), capacity)
+    for size, first, last, number in runs:
+        found[number] += size * (last - first + 1)
+    assert [found[n] for n in range(len(fills))] == fills
+    numbers = sorted((size, n) for size, first, last, _ in runs for n in range(first, last + 1))
+    assert numbers == sorted((size, n) for size, count in Counter(sizes).items() for n in range(count))
 
 
 def brute_components(texts):
