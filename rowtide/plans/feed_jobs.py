@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,9 +113,12 @@ def applied_results(spark: SparkSession, data_dir: str) -> DataFrame:
     results never sees a change the replica does not hold yet.
     """
     root = new_run_dir(spark, "applied_results")
-    classified = C.classified(spark, data_dir)
-    store.commit_base(spark, f"{root}/replica", 0, applied_state(classified))
-    E.applied_results(classified).write.mode("errorifexists").parquet(f"{root}/results")
+    classified = C.classified(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)  # decoded once for both
+    try:
+        store.commit_base(spark, f"{root}/replica", 0, applied_state(classified))
+        E.applied_results(classified).write.mode("errorifexists").parquet(f"{root}/results")
+    finally:
+        classified.unpersist()
     return spark.read.parquet(f"{root}/results")
 
 
