@@ -33,6 +33,8 @@ HOLD_MINUTES = 10
 HOLD_MICROS = HOLD_MINUTES * 60_000_000
 MESSAGE = ["topic", "partition", "offset", "key", "value", "arrival"]
 MESSAGE_TYPES = "topic string, partition int, offset long, key string, value string, arrival long"
+#: One column of JSON text to and from Python: with small groups, each further column costs more than the work on it.
+TEXT = "message string"
 #: Groups that messages without a transaction number are dealt to; they keep no state.
 UNNUMBERED_GROUPS = 1024
 
@@ -46,7 +48,7 @@ def never_late() -> Column:
     return F.lit("2200-01-01").cast("timestamp").alias("event_time", metadata={"spark.watermarkDelayMs": 0})
 
 
-def settle(sequence: int, held: dict, seen: dict, watermark: float) -> list[list]:
+def settle(sequence: int, held: dict, seen: dict, watermark: float) -> list[str]:
     """Takes the messages to pass on now out of `held`, and adds deletes for moved keys.
 
     `held` maps a transaction's source to its messages; those without a source wait for
@@ -60,7 +62,7 @@ def settle(sequence: int, held: dict, seen: dict, watermark: float) -> list[list
         if max(watermark, *arrivals) > first + HOLD_MICROS:
             free += held.pop(source)
     for m in free:
-        if m["place"] is None:
+        if "place" not in m:
             continue
         if m["outcome"] == UPDATED:
             # Two different keys are enough to tell that any third one moved.
@@ -71,7 +73,7 @@ def settle(sequence: int, held: dict, seen: dict, watermark: float) -> list[list
             images, arrival = seen["old"].setdefault(m["place"], {}), [m[c] for c in ("arrival", "topic", "partition", "offset")]
             if arrival > images.get(m["contract"], [[]])[0]:
                 images[m["contract"]] = [arrival, False]
-    out = [[m[c] for c in MESSAGE] for m in free]
+    out = list(free)
     for place, images in seen["old"].items():
         after = seen["new"].get(str(int(place) + 1), [])
         for contract, image in images.items():
@@ -79,33 +81,34 @@ def settle(sequence: int, held: dict, seen: dict, watermark: float) -> list[list
                 image[1] = True
                 arrival, topic, partition, offset = image[0]
                 gone = {"sequence": sequence, "event_number": int(place), "event_type": DELETE, KEY_COLUMN: contract}
-                out.append([topic, partition, offset, None, json.dumps(gone), arrival])
-    return out
+                out.append(dict(zip(MESSAGE, [topic, partition, offset, None, json.dumps(gone), arrival])))
+    return [json.dumps(m) for m in out]
 
 
 def _pass_on(group: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     sequence, _ = group
     if pd.isna(sequence):
         for frame in frames:
-            yield frame[MESSAGE]
+            yield frame[["message"]]
         return
     held, seen = state.get if state.exists else (None, None)
     held = json.loads(held) if held else {}
     seen = json.loads(seen) if seen else {"first": {}, "old": {}, "new": {}}
     if not state.hasTimedOut:
         for frame in frames:
-            for m in frame.astype(object).where(frame.notna(), None).to_dict("records"):
-                held.setdefault(m["source"] or "", []).append({c: m[c] for c in (*MESSAGE, "outcome", "place", "contract")})
+            for m in map(json.loads, frame["message"]):
+                held.setdefault(m.get("source", ""), []).append(m)
     out = settle(int(sequence), held, seen, state.getCurrentWatermarkMs() * 1000)
     state.update((json.dumps(held) if held else None, json.dumps(seen)))
     if held:
         state.setTimeoutTimestamp((min(seen["first"][source] for source in held) + HOLD_MICROS) // 1000)
     if out:
-        yield pd.DataFrame(out, columns=MESSAGE)
+        yield pd.DataFrame({"message": out})
 
 
 def _as_messages(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("timestamp", F.timestamp_micros("arrival")).select(*MESSAGE_SCHEMA.names)
+    told = rows.select(F.from_json("message", MESSAGE_TYPES).alias("m")).select("m.*")
+    return told.withColumn("timestamp", F.timestamp_micros("arrival")).select(*MESSAGE_SCHEMA.names)
 
 
 def whole_transactions(feed: DataFrame) -> DataFrame:
@@ -117,19 +120,17 @@ def whole_transactions(feed: DataFrame) -> DataFrame:
     """
     numbered = F.col("outcome").isin(*ACCEPTED) & F.col("sequence").isNotNull()
     spread = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(UNNUMBERED_GROUPS))
+    from_source = F.col("domain").isNotNull() & F.col("server_id").isNotNull()
+    source = F.when(from_source, F.concat_ws("/", "domain", "server_id")).alias("source")
+    place, contract = F.col("event_number").cast("string").alias("place"), F.col(KEY_COLUMN).alias("contract")
     rows = classify_messages(feed.withWatermark("timestamp", "0 seconds"), keep=("timestamp", "key", "value"), row=False).select(
         F.when(numbered, F.col("sequence")).alias("number"),
         F.when(~numbered, spread).alias("spread"),
-        *MESSAGE[:-1],
-        F.unix_micros(MESSAGE_TS).alias("arrival"),
         never_late(),
-        "outcome",
-        F.when(F.col("domain").isNotNull() & F.col("server_id").isNotNull(), F.concat_ws("/", "domain", "server_id")).alias("source"),
-        F.col("event_number").cast("string").alias("place"),
-        F.col(KEY_COLUMN).alias("contract"),
+        F.to_json(F.struct(*MESSAGE[:-1], F.unix_micros(MESSAGE_TS).alias("arrival"), "outcome", source, place, contract)).alias("message"),
     )
     passed = rows.groupBy("number", "spread").applyInPandasWithState(
-        _pass_on, MESSAGE_TYPES, "held string, seen string", "append", GroupStateTimeout.EventTimeTimeout
+        _pass_on, TEXT, "held string, seen string", "append", GroupStateTimeout.EventTimeTimeout
     )
     return _as_messages(passed)
 
@@ -140,11 +141,11 @@ def held_back(spark: SparkSession, checkpoint: str) -> DataFrame:
     def release(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for number, held, seen in frame.itertuples(index=False):
-                yield pd.DataFrame(settle(int(number), json.loads(held), json.loads(seen), float("inf")), columns=MESSAGE)
+                yield pd.DataFrame({"message": settle(int(number), json.loads(held), json.loads(seen), float("inf"))})
 
     state = spark.read.format("statestore").load(checkpoint)
     waiting = state.select("key.number", "value.groupState.held", "value.groupState.seen").filter("held IS NOT NULL")
-    return _as_messages(waiting.mapInPandas(release, MESSAGE_TYPES))
+    return _as_messages(waiting.mapInPandas(release, TEXT))
 
 
 def replicate_transactions(spark: SparkSession, feed: DataFrame, root: str, checkpoint: str) -> None:
