@@ -1,7 +1,7 @@
 """Replaces personal data with keyed surrogates of the same type and format, in DataFrame functions only.
 
 Every e-mail address, phone or card number, IP address, and first name and surname
-after a title gets one surrogate for the whole table, however a mention writes it, so
+after a title, and the same names elsewhere in that text, gets one surrogate for the whole table, however a mention writes it, so
 that mentions of one person still match and different ones stay different. Surrogates
 come from a keyed hash. One that another entity already has, or that occurs as a
 real entity, is drawn again from a larger space.
@@ -16,13 +16,19 @@ from rowtide.llm.tables import broadcast_up_to, saved
 
 #: Titles before a name, by the gender they state.
 TITLES = {
-    "male": ["Mr", "Herr", "Señor", "Monsieur", "Господин"],
-    "female": ["Mrs", "Ms", "Frau", "Señora", "Madame", "Госпожа"],
+    "male": ["Mr", "Sir", "Herr", "Señor", "Monsieur", "Господин"],
+    "female": ["Mrs", "Ms", "Miss", "Frau", "Fräulein", "Señora", "Señorita", "Sra", "Srta", "Madame", "Mademoiselle", "Mme", "Mlle", "Госпожа"],
+    "neutral": ["Dr", "Prof", "Professor", "Доктор", "Профессор"],
 }
+TITLE = "(?:" + "|".join(t for ts in TITLES.values() for t in ts) + ")"
+#: A capitalised word, also as in O'Neil and Smith-Jones, without a genitive 's.
+NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)*"
 #: First names that stand in for others, by gender and script.
 FIRST_NAMES = {
     ("male", "latin"): ["Adam", "Bruno", "Daniel", "Felix", "Hugo", "Leon", "Martin", "Oscar"],
     ("female", "latin"): ["Alma", "Clara", "Diana", "Emma", "Irene", "Laura", "Marta", "Sofia"],
+    ("neutral", "latin"): ["Alex", "Charlie", "Kim", "Noa", "Quinn", "Robin", "Sam", "Toni"],
+    ("neutral", "cyrillic"): ["Валя", "Женя", "Мика", "Паша", "Саша", "Слава", "Тоня", "Шура"],
     ("male", "cyrillic"): ["Антон", "Борис", "Глеб", "Иван", "Лев", "Марк", "Олег", "Павел"],
     ("female", "cyrillic"): ["Алла", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"],
 }
@@ -41,16 +47,18 @@ INTERNATIONAL = (
     + "|".join(rf"{code}(?: ?\(0\))?(?:{DIGIT}){{{n}}}" for code, n in NATIONAL_DIGITS.items())
     + rf"|(?!{'|'.join(NATIONAL_DIGITS)})[1-9](?:{DIGIT}){{7,14}})(?![\p{{L}}\p{{N}}])"
 )
+#: Numbers dialled within a country: a zero, then 8 digits or more in any grouping, but no date.
+NATIONAL = r"\(?(?!\d\d[ /-]\d\d[ /-](?:19|20)\d\d)(?=0(?:[ ()/-]{0,3}\d){8})0[1-9]\d{0,3}\)?(?:[ /-]{1,3}\d{2,8}){1,5}(?![\p{L}\p{N}])"
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]{1,64}@(?:[\p{L}\p{N}-]{1,63}\.)+[\p{L}]{2,24}",
     "ip": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{L}\p{N}]|\.\d)",
     "card": r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\p{L}\p{N}])",
-    "phone": rf"(?<![\p{{L}}\p{{N}}]){INTERNATIONAL}|" + r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]\d{4}(?![\p{L}\p{N}])",
-    "name": r"(?<!\p{L})(?:" + "|".join(t for ts in TITLES.values() for t in ts) + r")\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
+    "phone": rf"(?<![\p{{L}}\p{{N}}])(?:{INTERNATIONAL}|{NATIONAL})|" + r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]\d{4}(?![\p{L}\p{N}])",
+    "name": rf"(?<!\p{{L}}){TITLE}\.? (?!{TITLE}(?!\p{{L}})){NAME}(?: {NAME})?",
 }
 ENTITY = "|".join(PATTERNS.values())
 #: Texts without any of these hold no entity.
-HINT = r"@|\d\.\d|\d{4}|(?:\+|00)[1-9]|(?:" + "|".join(t for ts in TITLES.values() for t in ts) + r")\.? \p{Lu}"
+HINT = rf"@|\d\.\d|\d{{4}}|(?:\+|00)[1-9]|0\d[ /-]|{TITLE}\.? \p{{Lu}}"
 BROADCAST_ROWS = 500_000
 #: Attempts after which numbers get more digits and IP addresses the longer format.
 SAME_LENGTH_ATTEMPTS = 8
@@ -70,9 +78,10 @@ def identities(mention: Column) -> Column:
     digits = F.regexp_replace(number_shape(mention), "[^0-9]", "")
     number = F.concat(F.when(mention.rlike(r"^(?:\+|00[1-9])"), "n:+").otherwise("n:"), digits)
     words = F.split(F.lower(mention), " ")
-    male = F.rtrim(F.substring_index(mention, " ", 1), F.lit(".")).isin(TITLES["male"])
+    title = F.rtrim(F.substring_index(mention, " ", 1), F.lit("."))
+    gender = F.when(title.isin(TITLES["male"]), "m:").when(title.isin(TITLES["neutral"]), "x:").otherwise("f:")
     surname = F.concat(F.lit("s:"), F.element_at(words, -1))
-    first = F.concat(F.when(male, "m:").otherwise("f:"), F.get(words, F.lit(1)))
+    first = F.concat(gender, F.get(words, F.lit(1)))
     return (
         F.when(mention.contains("@"), F.array(F.concat(F.lit("e:"), F.lower(mention))))
         .when(mention.rlike(f"^(?:{PATTERNS['ip']})$"), F.array(F.concat(F.lit("i:"), mention)))
@@ -108,7 +117,8 @@ def drawn(identity: Column, key: str, attempt: int) -> Column:
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     first, last = F.lit(None).cast("string"), F.lit(None).cast("string")
     for name in SYLLABLES:
-        chosen = F.when(kind == "m:", pick(FIRST_NAMES["male", name], nibble(0))).otherwise(pick(FIRST_NAMES["female", name], nibble(0)))
+        male, female, neutral = (pick(FIRST_NAMES[gender, name], nibble(0)) for gender in TITLES)
+        chosen = F.when(kind == "m:", male).when(kind == "x:", neutral).otherwise(female)
         # Each attempt adds a syllable, so that there are names for any number of people.
         coined = [pick(SYLLABLES[name], nibble(p % 64)) for p in range(1, 5 + attempt)]
         given = F.concat(F.lower(chosen), *(coined[: 2 * attempt]))
@@ -171,11 +181,31 @@ def surrogates_of_mentions(mentions: DataFrame, key: str) -> DataFrame:
     return ordered.select("entity", written_as(F.col("entity"), F.col("found")).alias("surrogate"))
 
 
+def without_titles(mentions: Column) -> Column:
+    """The names in mentions of people, one by one."""
+    people = F.filter(mentions, lambda m: m.rlike(f"^{TITLE}\\.? "))
+    return F.flatten(F.transform(people, lambda m: F.slice(F.split(m, " "), 2, 2)))
+
+
+def rename(part: Column, names: Column, others: Column) -> Column:
+    """Puts `others` in place of `names` wherever they stand alone in a part of a text."""
+    bare = rf"(?<![\p{{L}}'’-]){NAME}"
+    found = F.regexp_extract_all(part, F.lit(bare), 0)
+
+    def other(word: Column) -> Column:
+        new = F.get(others, (F.array_position(names, F.lower(word)) - 1).cast("int"))
+        return F.coalesce(F.when(word == F.upper(word), F.upper(new)).otherwise(new), word, F.lit(""))
+
+    return F.array_join(F.transform(F.split(part, bare, -1), lambda gap, i: F.concat(gap, other(F.get(found, i)))), "")
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_column: str = "doc_id") -> DataFrame:
     """One row per row of docs: id, text with surrogates, and n_entities replaced.
 
     The same key gives the same surrogates in every run over the same entities. Null texts
-    stay null. Ids may repeat or be null; other columns are ignored; an empty table
+    stay null. A name that follows a title anywhere in a text is replaced in all of that text,
+    even where it is an ordinary word at the start of a sentence; n_entities counts only
+    mentions with a title. Ids may repeat or be null; other columns are ignored; an empty table
     gives an empty result.
     """
     rows = docs.select(docs[id_column].alias("id"), docs["text"])
@@ -200,7 +230,12 @@ def replace_personal_data(docs: DataFrame, key: str, id_column: str = "doc_id")
     parts, entities = F.split("text", ENTITY, -1), F.regexp_extract_all("text", F.lit(ENTITY), 0)
     touched = rows.filter(hinted).withColumn("text_key", F.xxhash64("text"))
     touched = touched.join(broadcast_up_to(by_text, BROADCAST_ROWS), "text_key", "left")
-    replaced = touched.withColumns({"parts": parts, "entities": entities}).select(
+    touched = touched.withColumns({"parts": parts, "entities": entities})
+    new = F.transform("entities", lambda e: F.element_at("known", e))
+    touched = touched.withColumns({"names": F.transform(without_titles(F.col("entities")), F.lower), "others": without_titles(new)})
+    renamed = F.transform("parts", lambda p: rename(p, F.col("names"), F.col("others")))
+    touched = touched.withColumn("parts", F.when(F.size("names") > 0, renamed).otherwise(F.col("parts")))
+    replaced = touched.select(
         "id",
         F.when(
             F.col("known").isNotNull(),

@@ -274,6 +274,20 @@ def test_international_numbers_of_any_grouping(table):
     assert new[3][7:] == new[7][8:]
 
 
+def test_no_known_name_stays(table):
+    texts = [
+        "Mr John Smith called. John Smith was late, said Smith. SMITH'S car.", "Mrs Smith-Jones", "Mr. O'Neil and O'Neil's dog",
+        "Dr Anna Berg", "Herr Prof. Dr. Berg", "0171 2345678", "ruf 06 12 34 56 78 an", "am 01-02-2024 um 15 Uhr, Smith",
+    ]
+    new = replaced_texts(table, texts)
+    first, last = re.fullmatch(r"Mr (\w+) (\w+) called\. \1 \2 was late, said \2\. \w+'S car\.", new[0]).groups()
+    assert {first, last}.isdisjoint({"John", "Smith"}) and f"{last.upper()}'S" in new[0]
+    assert re.fullmatch(r"Mrs \w+", new[1]) and re.fullmatch(r"Mr\. (\w+) and \1's dog", new[2])
+    assert re.fullmatch(r"Dr \w+ (\w+)", new[3])[1] == re.fullmatch(r"Herr Prof\. Dr\. (\w+)", new[4])[1] != "Berg"
+    assert re.fullmatch(r"0\d{3} \d{7}", new[5]) and re.fullmatch(r"ruf 0\d( \d\d){4} an", new[6])
+    assert new[5] != texts[5] and new[6] != texts[6] and new[7] == texts[7]
+
+
 def test_empty_tables(spark, table):
     docs = table(["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
