@@ -2,150 +2,48 @@
 
 A transaction's messages come separately, often in different micro-batches, and
 an update that changes a row's key comes as a before-image under the old key and an
-after-image under the new one. `whole_transactions` stands between the feed and
-`replicate`: it holds a transaction back until everything that arrives within
-`HOLD_MINUTES` of its first message is there, then passes it on in one
-micro-batch, with a delete of the old key for every row that moved.
-
-The state is kept per transaction number. Payloads leave it when the transaction is
-passed on; what stays is when the transaction began and which keys its images had,
-since a redelivered or late image may complete a move days later. Spark keeps
-this state in the checkpoint, so a restarted stream still holds what it held.
+after-image under the new one. `whole_transactions` marks a feed so that `replicate`
+holds a transaction back until everything that arrives within `HOLD_MINUTES` of its first
+message is there, then applies it in one version, with a delete of the old key for
+every row that moved. What is held back outlasts a stop (see `rowtide.streaming.waiting`).
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rowtide.functions.records import DELETE, KEY_COLUMN
-from rowtide.operators.classify import ACCEPTED, IGNORED, MESSAGE_TS, UPDATED, classify_messages
+from rowtide.functions.records import KEY_COLUMN, encode_record
+from rowtide.operators.classify import MESSAGE_TS, classify_messages
 from rowtide.sources import replica as store
-from rowtide.sources.changelog import MESSAGE_SCHEMA
+from rowtide.sources.changelog import MESSAGE_ID
 from rowtide.streaming.replicate import QUARANTINE, apply_batch, replicate, run_to_end
+from rowtide.streaming.waiting import HOLD_UNTIL, PASSED_SCHEMA, moved_keys, still_waiting
 
 HOLD_MINUTES = 10
-HOLD_MICROS = HOLD_MINUTES * 60_000_000
-MESSAGE = ["topic", "partition", "offset", "key", "value", "arrival"]
-MESSAGE_TYPES = "topic string, partition int, offset long, key string, value string, arrival long"
-#: One column of JSON text to and from Python: with small groups, each further column costs more than the work on it.
-TEXT = "message string"
-#: Groups that messages without a transaction number are dealt to; they keep no state.
-UNNUMBERED_GROUPS = 1024
-
-
-def never_late() -> Column:
-    """Event time as the grouping sees it.
-
-    Spark drops rows whose event time lies before the watermark, but a late change still
-    counts. The watermark itself is taken from the messages' own time, further up.
-    """
-    return F.lit("2200-01-01").cast("timestamp").alias("event_time", metadata={"spark.watermarkDelayMs": 0})
-
-
-def settle(sequence: int, held: dict, seen: dict, watermark: float) -> list[str]:
-    """Takes the messages to pass on now out of `held`, and adds deletes for moved keys.
-
-    `held` maps a transaction's source to its messages; those without a source wait for
-    nothing. `seen` remembers when each transaction began ("first") and its before- and
-    after-images ("old", "new") by their place in the transaction.
-    """
-    free = held.pop("", [])
-    for source in list(held):
-        arrivals = [m["arrival"] for m in held[source]]
-        first = seen["first"][source] = min(arrivals + [seen["first"].get(source, arrivals[0])])
-        if max(watermark, *arrivals) > first + HOLD_MICROS:
-            free += held.pop(source)
-    for m in free:
-        if "place" not in m:
-            continue
-        if m["outcome"] == UPDATED:
-            # Two different keys are enough to tell that any third one moved.
-            keys = seen["new"].setdefault(m["place"], [])
-            if m["contract"] not in keys and len(keys) < 2:
-                keys.append(m["contract"])
-        elif m["outcome"] == IGNORED:
-            images, arrival = seen["old"].setdefault(m["place"], {}), [m[c] for c in ("arrival", "topic", "partition", "offset")]
-            if arrival > images.get(m["contract"], [[]])[0]:
-                images[m["contract"]] = [arrival, False]
-    out = list(free)
-    for place, images in seen["old"].items():
-        after = seen["new"].get(str(int(place) + 1), [])
-        for contract, image in images.items():
-            if not image[1] and any(key != contract for key in after):
-                image[1] = True
-                arrival, topic, partition, offset = image[0]
-                gone = {"sequence": sequence, "event_number": int(place), "event_type": DELETE, KEY_COLUMN: contract}
-                out.append(dict(zip(MESSAGE, [topic, partition, offset, None, json.dumps(gone), arrival])))
-    return [json.dumps(m) for m in out]
-
-
-def _pass_on(group: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    sequence, _ = group
-    if pd.isna(sequence):
-        for frame in frames:
-            yield frame[["message"]]
-        return
-    held, seen = state.get if state.exists else (None, None)
-    held = json.loads(held) if held else {}
-    seen = json.loads(seen) if seen else {"first": {}, "old": {}, "new": {}}
-    if not state.hasTimedOut:
-        for frame in frames:
-            for m in map(json.loads, frame["message"]):
-                held.setdefault(m.get("source", ""), []).append(m)
-    out = settle(int(sequence), held, seen, state.getCurrentWatermarkMs() * 1000)
-    state.update((json.dumps(held) if held else None, json.dumps(seen)))
-    if held:
-        state.setTimeoutTimestamp((min(seen["first"][source] for source in held) + HOLD_MICROS) // 1000)
-    if out:
-        yield pd.DataFrame({"message": out})
-
-
-def _as_messages(rows: DataFrame) -> DataFrame:
-    told = rows.select(F.from_json("message", MESSAGE_TYPES).alias("m")).select("m.*")
-    return told.withColumn("timestamp", F.timestamp_micros("arrival")).select(*MESSAGE_SCHEMA.names)
 
 
 def whole_transactions(feed: DataFrame) -> DataFrame:
-    """The streaming feed with each transaction's messages in one micro-batch, and deletes of keys that rows left.
+    """The streaming feed, marked for `replicate` to apply each transaction in one version and to move rows with their key.
 
     Messages with equal domain, server and transaction number are one transaction. Those
     that arrive more than `HOLD_MINUTES` after its first one, and messages that lack any of the
-    three, are passed on at once. Nothing is dropped for being late.
+    three, are applied at once. Nothing is dropped for being late.
     """
-    numbered = F.col("outcome").isin(*ACCEPTED) & F.col("sequence").isNotNull()
-    spread = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(UNNUMBERED_GROUPS))
-    from_source = F.col("domain").isNotNull() & F.col("server_id").isNotNull()
-    source = F.when(from_source, F.concat_ws("/", "domain", "server_id")).alias("source")
-    place, contract = F.col("event_number").cast("string").alias("place"), F.col(KEY_COLUMN).alias("contract")
-    rows = classify_messages(feed.withWatermark("timestamp", "0 seconds"), keep=("timestamp", "key", "value"), row=False).select(
-        F.when(numbered, F.col("sequence")).alias("number"),
-        F.when(~numbered, spread).alias("spread"),
-        never_late(),
-        F.to_json(F.struct(*MESSAGE[:-1], F.unix_micros(MESSAGE_TS).alias("arrival"), "outcome", source, place, contract)).alias("message"),
-    )
-    passed = rows.groupBy("number", "spread").applyInPandasWithState(
-        _pass_on, TEXT, "held string, seen string", "append", GroupStateTimeout.EventTimeTimeout
+    return feed.withColumn(HOLD_UNTIL, F.col("timestamp") + F.make_interval(mins=F.lit(HOLD_MINUTES)))
+
+
+def held_back(spark: SparkSession, own: str) -> DataFrame:
+    """The messages that a stopped stream still holds in its store `own`, with deletes of the keys that rows left."""
+    waiting, passed = still_waiting(spark, own)
+    changes = classify_messages(waiting, keep=("timestamp",), row=False).filter("sequence IS NOT NULL")
+    moved = moved_keys(changes.select(*PASSED_SCHEMA.names), passed)
+    deletes = moved.select(
+        *MESSAGE_ID,
+        encode_record(("sequence", "event_number", "event_type", KEY_COLUMN)).alias("value"),
+        F.col(MESSAGE_TS).alias("timestamp"),
     )
-    return _as_messages(passed)
-
-
-def held_back(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The messages that a stopped stream of `whole_transactions` still holds, as it would pass them on."""
-
-    def release(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for number, held, seen in frame.itertuples(index=False):
-                yield pd.DataFrame({"message": settle(int(number), json.loads(held), json.loads(seen), float("inf"))})
-
-    state = spark.read.format("statestore").load(checkpoint)
-    waiting = state.select("key.number", "value.groupState.held", "value.groupState.seen").filter("held IS NOT NULL")
-    return _as_messages(waiting.mapInPandas(release, TEXT))
+    return waiting.drop("key", HOLD_UNTIL).unionByName(deletes)
 
 
 def replicate_transactions(spark: SparkSession, feed: DataFrame, root: str, checkpoint: str) -> None:
@@ -160,4 +58,5 @@ def replicate_transactions(spark: SparkSession, feed: DataFrame, root: str, chec
     rest = f"{query.id}-rest"
     earlier = store.visible(spark, store.consumer_store(f"{root}/replica", rest))
     version = earlier[-1]["version"] + 1 if earlier else 0
-    apply_batch(spark, held_back(spark, checkpoint), version, root, rest, QUARANTINE, compact_every=20)
+    own = store.consumer_store(f"{root}/replica", query.id)
+    apply_batch(spark, held_back(spark, own), version, root, rest, QUARANTINE, compact_every=20)
